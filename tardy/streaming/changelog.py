@@ -1,0 +1,39 @@
+"""An idempotent change log for micro-batch outputs, and its compaction to current rows.
+
+Each micro-batch writes its rows to its own ``batch_id=<n>`` partition with overwrite, so a
+batch that Spark replays after a failure replaces its earlier attempt instead of doubling it.
+The current table is the latest version of each key across all batches.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class ChangeLog:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            if schema is None:
+                raise
+            return self.spark.createDataFrame([], schema + ", batch_id long")
+
+
+def latest(df: DataFrame, key: list[str], order: list[str | Column], columns: list[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` (compared left to right)."""
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    names = [f"_o{i}" for i in range(len(order_cols))]
+    staged = df.select(*key, *[c.alias(n) for c, n in zip(order_cols, names)], *[c for c in columns if c not in key])
+    rest = [c for c in columns if c not in key]
+    best = staged.groupBy(*key).agg(F.max(F.struct(*names, *rest)).alias("_r"))
+    return best.select(*key, *[F.col(f"_r.{c}").alias(c) for c in rest])
