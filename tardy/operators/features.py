@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tardy import schemas
 from tardy.functions import is_late, is_peak_season, is_weekend
-from tardy.operators.lookups import PreparedLookup, prepare_lookup
+from tardy.operators.lookups import PreparedLookup, prepare_lookups
 
 
 def join_weather(shipments: DataFrame, weather: PreparedLookup, flag: str | None = None) -> DataFrame:
@@ -53,10 +53,16 @@ def label_and_flags(df: DataFrame) -> DataFrame:
 class Lookups:
     """The three risk lookups, tidied, de-duplicated, key-checked and measured once."""
 
-    def __init__(self, weather: DataFrame, traffic: DataFrame, carriers: DataFrame, check_keys: bool = True):
-        self.weather = prepare_lookup(weather, "weather_risk", check_keys)
-        self.traffic = prepare_lookup(traffic, "traffic_risk", check_keys)
-        self.carriers = prepare_lookup(carriers, "carrier_reliability", check_keys)
+    def __init__(self, weather: DataFrame, traffic: DataFrame, carriers: DataFrame,
+                 check_keys: bool = True, prepared: dict[str, PreparedLookup] | None = None):
+        if prepared is None:
+            prepared = prepare_lookups(
+                {"weather_risk": weather, "traffic_risk": traffic, "carrier_reliability": carriers},
+                check_keys,
+            )
+        self.weather = prepared["weather_risk"]
+        self.traffic = prepared["traffic_risk"]
+        self.carriers = prepared["carrier_reliability"]
 
 
 def enrich(bronze: DataFrame, lookups: Lookups, match_flags: bool = False) -> DataFrame:

@@ -80,23 +80,49 @@ class PreparedLookup:
         return F.broadcast(self.frame) if self.rows <= BROADCAST_MAX_ROWS else self.frame
 
 
-def prepare_lookup(df: DataFrame, name: str, check_keys: bool = True) -> PreparedLookup:
-    """Tidy and de-duplicate a lookup, measure it and (by default) reject conflicting keys.
-
-    One small aggregation job returns the row count and the number of distinct keys; they must
-    match, otherwise a key has two different rows and the job stops before any join.
-    """
-    keys = schemas.LOOKUP_KEYS[name]
-    tidied = tidy_lookup(df, name)
-    stats = tidied.agg(
+def _stats(tidied: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    return tidied.agg(
+        F.lit(name).alias("name"),
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(*[F.coalesce(F.col(k), F.lit("\u0000")) for k in keys]).alias("keys"),
-    ).first()
-    if check_keys and stats["rows"] != stats["keys"]:
-        raise LookupKeyError(
-            f"{name}: {stats['rows'] - stats['keys']} key(s) have two or more different rows"
-        )
-    return PreparedLookup(name, tidied, int(stats["rows"]))
+    )
+
+
+def prepare_lookups(frames: dict[str, DataFrame], check_keys: bool = True) -> dict[str, PreparedLookup]:
+    """Tidy, de-duplicate and measure several lookups in one job; reject conflicting keys.
+
+    The row count of each tidied lookup is compared with its number of distinct keys: they
+    differ exactly when a key has two different rows, and the job stops before any join.
+    ``city_master`` is keyed by its tidy city name and keeps the stored spelling and state.
+    """
+    prepared: dict[str, DataFrame] = {}
+    keys: dict[str, list[str]] = {}
+    for name, df in frames.items():
+        if name == "city_master":
+            prepared[name] = df.select(
+                tidy("city").alias("city_key"), F.col("city").alias("city_name"), F.col("state")
+            ).distinct()
+            keys[name] = ["city_key"]
+        else:
+            prepared[name] = tidy_lookup(df, name)
+            keys[name] = schemas.LOOKUP_KEYS[name]
+    stats = None
+    for name, frame in prepared.items():
+        one = _stats(frame, name, keys[name])
+        stats = one if stats is None else stats.unionByName(one)
+    measured = {r["name"]: (r["rows"], r["keys"]) for r in stats.collect()}
+    out = {}
+    for name, frame in prepared.items():
+        rows, distinct_keys = measured[name]
+        if check_keys and rows != distinct_keys:
+            raise LookupKeyError(f"{name}: {rows - distinct_keys} key(s) have two or more different rows")
+        out[name] = PreparedLookup(name, frame, int(rows))
+    return out
+
+
+def prepare_lookup(df: DataFrame, name: str, check_keys: bool = True) -> PreparedLookup:
+    """Tidy, de-duplicate, measure and (by default) key-check one lookup."""
+    return prepare_lookups({name: df}, check_keys)[name]
 
 
 def city_index(city_master: DataFrame) -> PreparedLookup:
@@ -105,12 +131,4 @@ def city_index(city_master: DataFrame) -> PreparedLookup:
     Two stored cities that tidy to the same key would make every match ambiguous, so that
     stops the job like any other conflicting lookup key.
     """
-    keyed = city_master.select(
-        tidy("city").alias("city_key"), F.col("city").alias("city_name"), F.col("state")
-    ).distinct()
-    stats = keyed.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("city_key").alias("keys")
-    ).first()
-    if stats["rows"] != stats["keys"]:
-        raise LookupKeyError("city_master: two stored cities share one tidy name")
-    return PreparedLookup("city_master", keyed, int(stats["rows"]))
+    return prepare_lookups({"city_master": city_master})["city_master"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tardy.operators import bronze as B
 from tardy.operators import features as FT
 from tardy.operators.decisions import fixed_score_decisions
-from tardy.operators.lookups import city_index, prepare_lookup
+from tardy.operators.lookups import prepare_lookups
 from tardy.sources.inputs import Inputs, load_inputs
 
 
@@ -27,9 +27,22 @@ class ShipmentData:
         self.check_keys = check_keys
         self.inputs: Inputs = load_inputs(spark, data_dir)
 
+    @cached_property
+    def _prepared(self):
+        """All four lookups tidied, de-duplicated, key-checked and measured in one job."""
+        return prepare_lookups(
+            {
+                "city_master": self.inputs.city_master,
+                "weather_risk": self.inputs.weather_risk,
+                "traffic_risk": self.inputs.traffic_risk,
+                "carrier_reliability": self.inputs.carrier_reliability,
+            },
+            self.check_keys,
+        )
+
     @cached_property
     def cities(self):
-        return city_index(self.inputs.city_master)
+        return self._prepared["city_master"]
 
     @cached_property
     def checked(self) -> DataFrame:
@@ -46,16 +59,11 @@ class ShipmentData:
 
     @cached_property
     def lookups(self) -> FT.Lookups:
-        return FT.Lookups(
-            self.inputs.weather_risk,
-            self.inputs.traffic_risk,
-            self.inputs.carrier_reliability,
-            self.check_keys,
-        )
+        return FT.Lookups(None, None, None, prepared=self._prepared)
 
     @cached_property
     def carriers(self):
-        return prepare_lookup(self.inputs.carrier_reliability, "carrier_reliability", self.check_keys)
+        return self._prepared["carrier_reliability"]
 
     @cached_property
     def silver(self) -> DataFrame:

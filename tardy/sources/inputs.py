@@ -14,9 +14,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an input that would be read by fewer tasks than the cluster has cores.
+
+    A landed table written as one file with one row group is read by a single task however
+    large it is; everything up to the first shuffle (tidying, validation, lookups) would then
+    run on one core. Inputs already split into enough read tasks are returned unchanged, so a
+    large, well-partitioned feed pays no extra shuffle.
+    """
+    spark = df.sparkSession
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(target) if current < target else df
+
+
+def read_feed(spark: SparkSession, path: str, spread_input: bool = True) -> DataFrame:
     """The landed shipment feed with its declared schema (no inference)."""
-    return spark.read.schema(schemas.FEED_SCHEMA).parquet(path)
+    feed = spark.read.schema(schemas.FEED_SCHEMA).parquet(path)
+    return spread(feed) if spread_input else feed
 
 
 def read_lookup(spark: SparkSession, path: str, name: str) -> DataFrame:
