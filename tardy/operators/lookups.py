@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tardy import schemas
@@ -69,15 +69,47 @@ def key_profile(df: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class PreparedLookup:
-    """A tidied, de-duplicated lookup with its measured size."""
+    """A tidied, de-duplicated lookup, with its row count when it has been measured."""
 
     name: str
     frame: DataFrame
-    rows: int
+    rows: int | None = None
 
     def for_join(self) -> DataFrame:
-        """The frame, hinted for broadcast when its measured size allows it."""
-        return F.broadcast(self.frame) if self.rows <= BROADCAST_MAX_ROWS else self.frame
+        """The frame for a join against the shipment fact.
+
+        A measured lookup within the limit is hinted for broadcast. An unmeasured one is left to
+        Spark, which broadcasts it only while its size (from file statistics, and at run time
+        from the shuffle that de-duplicates it) stays under ``autoBroadcastJoinThreshold`` and
+        otherwise falls back to a shuffle join.
+        """
+        if self.rows is not None and self.rows <= BROADCAST_MAX_ROWS:
+            return F.broadcast(self.frame)
+        return self.frame
+
+
+def guarded_lookup(df: DataFrame, name: str) -> PreparedLookup:
+    """A tidied, de-duplicated lookup whose key check runs inside the job that joins it.
+
+    Each key's number of distinct rows is counted with a window over the (small) lookup, and
+    the key column raises an error if a key has two or more. The check costs no separate job
+    and cannot be pruned away, because every join reads the key.
+    """
+    keys = ["city_key"] if name == "city_master" else schemas.LOOKUP_KEYS[name]
+    if name == "city_master":
+        tidied = df.select(
+            tidy("city").alias("city_key"), F.col("city").alias("city_name"), F.col("state")
+        ).distinct()
+    else:
+        tidied = tidy_lookup(df, name)
+    versions = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    staged = tidied.withColumn("_versions", versions)
+    guard = keys[0]
+    failed = F.raise_error(F.concat(F.lit(f"{name}: key has two or more different rows: "), F.col(guard).cast("string")))
+    checked = staged.withColumn(
+        guard, F.when(F.col("_versions") > 1, failed.cast("string")).otherwise(F.col(guard))
+    ).drop("_versions")
+    return PreparedLookup(name, checked, None)
 
 
 def _stats(tidied: DataFrame, name: str, keys: list[str]) -> DataFrame:

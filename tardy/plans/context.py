@@ -14,31 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tardy.operators import bronze as B
 from tardy.operators import features as FT
 from tardy.operators.decisions import fixed_score_decisions
-from tardy.operators.lookups import prepare_lookups
+from tardy.operators.lookups import guarded_lookup
 from tardy.sources.inputs import Inputs, load_inputs
 
 
 class ShipmentData:
     """Lazy layer frames of one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, check_keys: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.check_keys = check_keys
         self.inputs: Inputs = load_inputs(spark, data_dir)
 
     @cached_property
     def _prepared(self):
-        """All four lookups tidied, de-duplicated, key-checked and measured in one job."""
-        return prepare_lookups(
-            {
-                "city_master": self.inputs.city_master,
-                "weather_risk": self.inputs.weather_risk,
-                "traffic_risk": self.inputs.traffic_risk,
-                "carrier_reliability": self.inputs.carrier_reliability,
-            },
-            self.check_keys,
-        )
+        """All four lookups tidied and de-duplicated; a conflicting key fails the job using it."""
+        return {
+            name: guarded_lookup(self.inputs.lookup(name), name)
+            for name in ("city_master", "weather_risk", "traffic_risk", "carrier_reliability")
+        }
 
     @cached_property
     def cities(self):
