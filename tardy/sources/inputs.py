@@ -9,11 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tardy import schemas
 
 
+# Landed feed files of a folder: one ``shipment_feed.parquet`` or many ``shipment_feed_<n>.parquet``.
+FEED_FILES = "shipment_feed*.parquet"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def feed_path(data_dir: str) -> str:
+    """Glob of every landed feed file in a data folder."""
+    return f"{data_dir.rstrip('/')}/{FEED_FILES}"
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin an input that would be read by fewer tasks than the cluster has cores.
 
@@ -59,7 +68,7 @@ class Inputs:
 def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """Read the feed and the four lookups from a folder holding ``<name>.parquet`` tables."""
     return Inputs(
-        feed=read_feed(spark, table_path(data_dir, "shipment_feed")),
+        feed=read_feed(spark, feed_path(data_dir)),
         **{
             name: read_lookup(spark, table_path(data_dir, name), name)
             for name in ("city_master", "weather_risk", "traffic_risk", "carrier_reliability")
