@@ -31,16 +31,6 @@ def tidy_records(feed: DataFrame, cities: PreparedLookup) -> DataFrame:
     states come from the master, so the feed's own state columns are not trusted.
     """
     master = cities.for_join()
-    o = master.select(
-        F.col("city_key").alias("_o_key"),
-        F.col("city_name").alias("_o_city"),
-        F.col("state").alias("_o_state"),
-    )
-    d = master.select(
-        F.col("city_key").alias("_d_key"),
-        F.col("city_name").alias("_d_city"),
-        F.col("state").alias("_d_state"),
-    )
     tidied = feed.select(
         "record_id",
         "shipment_id",
@@ -57,8 +47,11 @@ def tidy_records(feed: DataFrame, cities: PreparedLookup) -> DataFrame:
         "ingested_at",
         "source_file",
     )
-    joined = tidied.join(o, tidied["_origin_tidy"] == o["_o_key"], "left").join(
-        d, tidied["_destination_tidy"] == d["_d_key"], "left"
+    # Both ends join the same frame under two qualifiers and are renamed only afterwards, so
+    # the two broadcasts are one plan and Spark builds and ships it once.
+    o, d = master.alias("o"), master.alias("d")
+    joined = tidied.join(o, tidied["_origin_tidy"] == F.col("o.city_key"), "left").join(
+        d, F.col("_destination_tidy") == F.col("d.city_key"), "left"
     )
     return joined.select(
         "record_id",
@@ -66,10 +59,10 @@ def tidy_records(feed: DataFrame, cities: PreparedLookup) -> DataFrame:
         "order_date",
         "expected_delivery_date",
         "actual_delivery_date",
-        F.col("_o_city").alias("origin_city"),
-        F.col("_d_city").alias("destination_city"),
-        F.col("_o_state").alias("origin_state"),
-        F.col("_d_state").alias("destination_state"),
+        F.col("o.city_name").alias("origin_city"),
+        F.col("d.city_name").alias("destination_city"),
+        F.col("o.state").alias("origin_state"),
+        F.col("d.state").alias("destination_state"),
         "distance_km",
         "carrier",
         "shipping_mode",

@@ -91,25 +91,37 @@ class PreparedLookup:
 def guarded_lookup(df: DataFrame, name: str) -> PreparedLookup:
     """A tidied, de-duplicated lookup whose key check runs inside the job that joins it.
 
-    Each key's number of distinct rows is counted with a window over the (small) lookup, and
-    the key column raises an error if a key has two or more. The check costs no separate job
-    and cannot be pruned away, because every join reads the key.
+    One aggregate per tidy key keeps the smallest and the largest of its value rows: they are
+    equal exactly when every row of the key is a copy, and the key column raises an error
+    otherwise. The check costs no separate job and cannot be pruned away, because every join
+    reads the key.
     """
-    keys = ["city_key"] if name == "city_master" else schemas.LOOKUP_KEYS[name]
     if name == "city_master":
-        tidied = df.select(
+        keys, tidied = ["city_key"], df.select(
             tidy("city").alias("city_key"), F.col("city").alias("city_name"), F.col("state")
-        ).distinct()
+        )
     else:
-        tidied = tidy_lookup(df, name)
-    versions = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    staged = tidied.withColumn("_versions", versions)
+        keys = schemas.LOOKUP_KEYS[name]
+        text = set(schemas.LOOKUP_TEXT_COLUMNS[name])
+        tidied = df.select(*[tidy(c).alias(c) if c in text else F.col(c) for c in df.columns])
+    values = [c for c in tidied.columns if c not in keys]
+    grouped = tidied.groupBy(*keys).agg(
+        F.min(F.struct(*values)).alias("_lo"), F.max(F.struct(*values)).alias("_hi")
+    )
     guard = keys[0]
-    failed = F.raise_error(F.concat(F.lit(f"{name}: key has two or more different rows: "), F.col(guard).cast("string")))
-    checked = staged.withColumn(
-        guard, F.when(F.col("_versions") > 1, failed.cast("string")).otherwise(F.col(guard))
-    ).drop("_versions")
-    return PreparedLookup(name, checked, None)
+    failed = F.raise_error(
+        F.concat(F.lit(f"{name}: key has two or more different rows: "), F.col(guard).cast("string"))
+    )
+    checked = grouped.select(
+        *[
+            F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), failed.cast("string")).otherwise(F.col(k)).alias(k)
+            if k == guard
+            else F.col(k)
+            for k in keys
+        ],
+        *[F.col(f"_lo.{v}").alias(v) for v in values],
+    )
+    return PreparedLookup(name, checked.select(*tidied.columns), None)
 
 
 def _stats(tidied: DataFrame, name: str, keys: list[str]) -> DataFrame:

@@ -90,7 +90,13 @@ FOREST_SETTINGS = {"num_trees": 100, "max_depth": 8, "feature_subset_strategy":
 
 
 def forest_pipeline(num_trees=100, max_depth=8, subset="sqrt", seed=42) -> Pipeline:
-    """Random forest: Gini impurity, 32 bins, bootstrap samples."""
+    """Random forest: Gini impurity, 32 bins, bootstrap samples.
+
+    ``maxMemoryInMB`` lets each pass over the data split more tree nodes at once (fewer passes
+    for 100 deep trees) and ``cacheNodeIds`` keeps each row's node position on the executors
+    instead of re-sending the trees every pass; neither changes the fitted forest. The node
+    cache is checkpointed to the session's checkpoint folder every 10 passes.
+    """
     rf = RandomForestClassifier(
         featuresCol="features",
         labelCol="is_late",
@@ -101,6 +107,9 @@ def forest_pipeline(num_trees=100, max_depth=8, subset="sqrt", seed=42) -> Pipel
         impurity="gini",
         maxBins=32,
         bootstrap=True,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
     return Pipeline(stages=[_assembler(), rf])
 

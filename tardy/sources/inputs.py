@@ -23,13 +23,15 @@ def feed_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/{FEED_FILES}"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin an input that would be read by fewer tasks than the cluster has cores.
+def spread(df: DataFrame, key: str | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Redistribute an input that would be read by fewer tasks than the cluster has cores.
 
     A landed table written as one file with one row group is read by a single task however
     large it is; everything up to the first shuffle (tidying, validation, lookups) would then
-    run on one core. Inputs already split into enough read tasks are returned unchanged, so a
-    large, well-partitioned feed pays no extra shuffle.
+    run on one core. Such an input is hash-partitioned on ``key`` (the key the jobs group on
+    next, so that aggregate needs no second shuffle) or round-robined without one. Inputs
+    already split into enough read tasks are returned unchanged, so a large, well-partitioned
+    feed pays no extra shuffle and keeps map-side combining for hot keys.
     """
     spark = df.sparkSession
     try:
@@ -37,13 +39,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
         current = df.rdd.getNumPartitions()
     except Exception:  # sessions without an RDD view (Spark Connect) keep the scan as is
         return df
-    return df.repartition(target) if current < target else df
+    if current >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
 
 
 def read_feed(spark: SparkSession, path: str, spread_input: bool = True) -> DataFrame:
     """The landed shipment feed with its declared schema (no inference)."""
     feed = spark.read.schema(schemas.FEED_SCHEMA).parquet(path)
-    return spread(feed) if spread_input else feed
+    return spread(feed, "shipment_id") if spread_input else feed
 
 
 def read_lookup(spark: SparkSession, path: str, name: str) -> DataFrame:
