@@ -458,3 +458,54 @@ def validate_layer_counts(bronze: DataFrame, silver: DataFrame, gold: DataFrame)
         "late_share",
         F.when(F.col("labelled_rows") > 0, F.col("late_rows") / F.col("labelled_rows")).cast("double"),
     )
+
+
+# Operations reports -----------------------------------------------------------------------
+
+
+def lane_delay_scorecard(bronze: DataFrame, min_delivered: int = 20) -> DataFrame:
+    """Per (origin state, destination state, carrier) lane with at least ``min_delivered``
+    delivered shipments: volume, late count, late rate and mean days late over late ones."""
+    late = F.col("is_late")
+    per = delivered(bronze).groupBy("origin_state", "destination_state", "carrier").agg(
+        *late_counts(),
+        F.avg(F.when(late, delay_days()).cast("double")).alias("avg_days_late"),
+    )
+    return per.where(F.col("delivered") >= min_delivered)
+
+
+def stale_in_transit(bronze: DataFrame, as_of, min_days_overdue: int = 1) -> DataFrame:
+    """In-transit shipments whose promised day lies at least ``min_days_overdue`` days before
+    ``as_of`` (a date), with how many days overdue they are."""
+    overdue = F.datediff(F.lit(as_of).cast("date"), "expected_delivery_date")
+    return bronze.where(F.col("delivery_status") == "In Transit").select(
+        "shipment_id",
+        "origin_city",
+        "destination_city",
+        "carrier",
+        "expected_delivery_date",
+        overdue.alias("days_overdue"),
+    ).where(F.col("days_overdue") >= min_days_overdue)
+
+
+def landing_volume_anomalies(checked: DataFrame, trailing_days: int = 28) -> DataFrame:
+    """Per landing day: distinct records, rejected records, reject share, and the day's record
+    count against the mean and sample deviation of the previous ``trailing_days`` days."""
+    records = checked.dropDuplicates(["record_id"])
+    per_day = records.groupBy(F.to_date("ingested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
+    )
+    # One row per landing day: a small global window over days.
+    w = Window.orderBy(F.unix_date("day")).rangeBetween(-trailing_days, -1)
+    mean = F.avg("records").over(w)
+    sd = F.stddev_samp("records").over(w)
+    return per_day.select(
+        "day",
+        "records",
+        "rejected",
+        (F.col("rejected") / F.col("records")).cast("double").alias("reject_share"),
+        mean.alias("trailing_mean"),
+        sd.alias("trailing_stddev"),
+        F.when(sd > 0, (F.col("records") - mean) / sd).alias("z_score"),
+    )

@@ -8,6 +8,7 @@ the stand-in decisions, exactly as the layer jobs build them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tardy.operators import audits as AU
 from tardy.operators import reports as R
@@ -198,6 +199,23 @@ def validate_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.validate_layer_counts(data.bronze, data.silver, data.gold)
 
 
+def lane_delay_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier lanes between states with at least 20 deliveries: volume and lateness."""
+    return R.lane_delay_scorecard(ShipmentData(spark, data_dir).bronze, 20)
+
+
+def stale_in_transit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-transit shipments already past their promised day, as of the latest landing day."""
+    data = ShipmentData(spark, data_dir)
+    as_of = data.inputs.feed.agg(F.max(F.to_date("ingested_at"))).first()[0]
+    return R.stale_in_transit(data.bronze, as_of, 1)
+
+
+def feed_landing_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily landed and rejected records against their trailing 28-day baseline."""
+    return R.landing_volume_anomalies(ShipmentData(spark, data_dir).checked, 28)
+
+
 def approx_distinct_shipments_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.approx_distinct_shipments_by_day(ShipmentData(spark, data_dir).inputs.feed)
 
@@ -518,3 +536,33 @@ SELECT carrier, count(*) AS shipments,
        max(epoch_us(cur_at) - epoch_us(first_transit)) / 3.6e9 AS max_lag_hours
 FROM cur WHERE status = 'Delivered' AND first_transit IS NOT NULL GROUP BY 1
 """
+LANE_DELAY_SCORECARD_SQL = _L + """
+SELECT origin_state, destination_state, carrier, count(*) AS delivered,
+       count(*) FILTER (WHERE is_late) AS late,
+       (count(*) FILTER (WHERE is_late))::DOUBLE / count(*) AS late_rate,
+       avg(CASE WHEN is_late THEN actual_delivery_date - expected_delivery_date END)::DOUBLE AS avg_days_late
+FROM delivered GROUP BY 1, 2, 3 HAVING count(*) >= 20
+"""
+STALE_IN_TRANSIT_REPORT_SQL = _L + """
+, as_of AS (SELECT max(ingested_at::DATE) AS d FROM shipment_feed)
+SELECT shipment_id, origin_city, destination_city, carrier, expected_delivery_date,
+       (as_of.d - expected_delivery_date)::INTEGER AS days_overdue
+FROM bronze, as_of
+WHERE delivery_status = 'In Transit' AND as_of.d - expected_delivery_date >= 1
+"""
+FEED_LANDING_VOLUME_ANOMALIES_SQL = _L + """
+, per_day AS (
+    SELECT ingested_at::DATE AS day, count(*) AS records,
+           count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+    FROM (SELECT DISTINCT ON (record_id) * FROM checked) GROUP BY 1
+),
+w AS (
+    SELECT a.day, avg(b.records) AS trailing_mean, stddev_samp(b.records) AS trailing_stddev
+    FROM per_day a LEFT JOIN per_day b ON b.day BETWEEN a.day - 28 AND a.day - 1
+    GROUP BY a.day
+)
+SELECT p.day, p.records, p.rejected, p.rejected::DOUBLE / p.records AS reject_share,
+       w.trailing_mean, w.trailing_stddev,
+       CASE WHEN w.trailing_stddev > 0 THEN (p.records - w.trailing_mean) / w.trailing_stddev END AS z_score
+FROM per_day p JOIN w USING (day)
+"""

@@ -50,6 +50,15 @@ def read_feed(spark: SparkSession, path: str, spread_input: bool = True) -> Data
     return spread(feed, "shipment_id") if spread_input else feed
 
 
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Give raw records the declared column names and types (casting, e.g., date strings).
+
+    Missing columns fail; extra columns are dropped. Use it for sources without a schema of
+    their own (CSV, JSON, hand-made frames) before they enter the bronze job.
+    """
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_lookup(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A lookup table (city_master, weather_risk, traffic_risk or carrier_reliability)."""
     return spark.read.schema(schemas.LOOKUP_SCHEMAS[name]).parquet(path)

@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Bumped whenever a stored table's schema changes, so new code never meets tables it did not write.
+LAYOUT_VERSION = "v1"
+
 
 class SchemaMismatchError(ValueError):
     """A schema-keeping overwrite was given a frame with a different schema."""
@@ -44,7 +47,7 @@ def lake_root(spark: SparkSession, data_dir: str, purpose: str = "lake") -> str:
     absolute = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     tag = hashlib.md5(absolute.encode()).hexdigest()[:10]
     name = os.path.basename(absolute.rstrip("/")) or "data"
-    return f"{shared_root(spark)}/tardy/{purpose}/{name}-{tag}"
+    return f"{shared_root(spark)}/tardy/{LAYOUT_VERSION}/{purpose}/{name}-{tag}"
 
 
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:

@@ -40,6 +40,26 @@ def indexed(df: DataFrame, key: str) -> tuple[DataFrame, int]:
     return F.broadcast(numbered), k
 
 
+def synth_delivery_dates(df: DataFrame, key: str = "id", seed: int = 42) -> DataFrame:
+    """Adds order, promised and actual delivery dates drawn from each row's ``key``.
+
+    Orders fall uniformly on 2023-01-01..2023-12-31; the promise is 2..6 days later; the actual
+    delivery is the promise plus -1, 0, 1, 2 or 3 days with weights 10, 55, 20, 10, 5.
+    """
+    k = F.col(key)
+    order = F.date_add(F.lit("2023-01-01").cast("date"), uniform_int(k, _salt(seed, "order"), 0, 364).cast("int"))
+    promise = uniform_int(k, _salt(seed, "promise"), 2, 6).cast("int")
+    delay = weighted_choice(k, _salt(seed, "delay"), DELAY_CHOICES, DELAY_WEIGHTS).cast("int")
+    expected = F.date_add(order, promise)
+    return df.withColumns(
+        {
+            "order_date": order,
+            "expected_delivery_date": expected,
+            "actual_delivery_date": F.date_add(expected, delay),
+        }
+    )
+
+
 def synth_shipments(spark: SparkSession, cities: DataFrame, carriers: DataFrame, n: int = 10_000,
                     seed: int = 42, partitions: int | None = None) -> DataFrame:
     """``n`` shipments over the given cities (with states) and carriers."""
@@ -54,23 +74,20 @@ def synth_shipments(spark: SparkSession, cities: DataFrame, carriers: DataFrame,
         uniform_int(key, _salt(seed, "origin"), 0, k - 1).alias("_o"),
         uniform_int(key, _salt(seed, "destination_step"), 1, k - 1).alias("_step"),
         uniform_int(key, _salt(seed, "carrier"), 0, m - 1).alias("_c"),
-        F.date_add(F.lit("2023-01-01").cast("date"), uniform_int(key, _salt(seed, "order"), 0, 364).cast("int")).alias("order_date"),
-        uniform_int(key, _salt(seed, "promise"), 2, 6).cast("int").alias("_promise"),
-        weighted_choice(key, _salt(seed, "delay"), DELAY_CHOICES, DELAY_WEIGHTS).cast("int").alias("_delay"),
         uniform_int(key, _salt(seed, "distance"), 100, 2200).alias("distance_km"),
         uniform_hundredths(key, _salt(seed, "weight"), 1, 50).alias("shipment_weight_kg"),
         weighted_choice(key, _salt(seed, "mode"), MODES, MODE_WEIGHTS).alias("shipping_mode"),
     ).withColumn("_d", (F.col("_o") + F.col("_step")) % k)
+    base = synth_delivery_dates(base, "id", seed)
     o = city_idx.select(F.col("_i").alias("_o"), F.col("city").alias("origin_city"), F.col("state").alias("origin_state"))
     d = city_idx.select(F.col("_i").alias("_d"), F.col("city").alias("destination_city"), F.col("state").alias("destination_state"))
     c = carrier_idx.select(F.col("_i").alias("_c"), "carrier")
     rows = base.join(o, "_o").join(d, "_d").join(c, "_c")
-    expected = F.date_add("order_date", F.col("_promise"))
     return rows.select(
         F.format_string("SHP%06d", key).alias("shipment_id"),
         "order_date",
-        expected.alias("expected_delivery_date"),
-        F.date_add(expected, F.col("_delay")).alias("actual_delivery_date"),
+        "expected_delivery_date",
+        "actual_delivery_date",
         "origin_city",
         "destination_city",
         "origin_state",

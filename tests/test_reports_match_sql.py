@@ -51,6 +51,9 @@ CASES = [
     ("late_arrival_audit", R.LATE_ARRIVAL_AUDIT_SQL, ["lag_days"]),
     ("duplicate_record_report", R.DUPLICATE_RECORD_REPORT_SQL, None),
     ("status_update_lag", R.STATUS_UPDATE_LAG_SQL, ["carrier"]),
+    ("lane_delay_scorecard", R.LANE_DELAY_SCORECARD_SQL, ["origin_state", "destination_state", "carrier"]),
+    ("stale_in_transit_report", R.STALE_IN_TRANSIT_REPORT_SQL, ["shipment_id"]),
+    ("feed_landing_volume_anomalies", R.FEED_LANDING_VOLUME_ANOMALIES_SQL, ["day"]),
 ]
 
 
