@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tardy import schemas
 from tardy.functions import tidy
 
-# A lookup at or below this many rows is broadcast to every task; a larger one is shuffle-joined.
-BROADCAST_MAX_ROWS = 2_000_000
+# A measured lookup at or below this many rows (a few tens of MB for these narrow tables) is
+# broadcast to every task; a larger one is left to Spark's size-based join choice.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 class LookupKeyError(ValueError):

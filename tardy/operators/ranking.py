@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tardy.sources.store import shared_root
+
 
 def _ranges(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
+    shared_root(spark)  # makes sure the shared checkpoint folder is registered
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     return ranged.checkpoint(eager=True)
