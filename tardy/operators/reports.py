@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tardy import schemas
 from tardy.functions import delay_days, is_late, is_peak_season, late_counts, week_start
 from tardy.functions import tidy
-from tardy.operators.ranking import with_positions
+from tardy.operators.ranking import prefix_sums, with_positions
 
 
 def _rank(df: DataFrame, order: list) -> DataFrame:
@@ -170,10 +170,11 @@ def calibration_by_score_decile(decisions: DataFrame) -> DataFrame:
     labelled = decisions.where(F.col("is_late").isNotNull()).select(
         "shipment_id", "delay_risk_score", "is_late"
     )
-    placed = with_positions(labelled, [F.col("delay_risk_score").asc_nulls_first(), F.col("shipment_id").asc()])
-    n = max(placed.count(), 1)
+    order = [F.col("delay_risk_score").asc_nulls_first(), F.col("shipment_id").asc()]
+    placed = with_positions(labelled, order, with_total=True)
     # Decile d holds positions (d-1)*n/10 < p <= d*n/10, that is d = ceil(10 * p / n).
-    decile = F.expr(f"(position * 10 + {n - 1}) div {n}").cast("int")
+    n = F.col("position_total")
+    decile = ((F.col("position") * 10 + n - 1) / n).cast("long").cast("int")
     return (
         placed.withColumn("decile", decile)
         .groupBy("decile")
@@ -192,24 +193,31 @@ def precision_at_top_share(decisions: DataFrame, percents=(1, 5, 10, 20)) -> Dat
     labelled = decisions.where(F.col("is_late").isNotNull()).select(
         "shipment_id", "delay_risk_score", "is_late"
     )
-    placed = with_positions(labelled, [F.col("delay_risk_score").desc_nulls_last(), F.col("shipment_id").asc()])
-    totals = placed.agg(F.count(F.lit(1)).alias("n"), F.sum("is_late").alias("all_late")).first()
-    n, all_late = int(totals["n"]), int(totals["all_late"] or 0)
-    flagged = {p: (p * n + 99) // 100 for p in percents}
+    order = [F.col("delay_risk_score").desc_nulls_last(), F.col("shipment_id").asc()]
+    placed = prefix_sums(
+        labelled, order, {"position": F.lit(1).cast("long"), "late_seen": F.col("is_late").cast("long")},
+        with_totals=True,
+    )
+    n = F.col("position_total")
+
+    def flagged(p: int):
+        return ((n * p + 99) / 100).cast("long")  # ceil(p% of n), exact in integers
+
     one = placed.agg(
-        *[
-            F.count(F.when((F.col("position") <= flagged[p]) & (F.col("is_late") == 1), 1)).alias(f"late{p}")
-            for p in percents
-        ]
+        F.max("position_total").alias("n"),
+        F.max("late_seen_total").alias("all_late"),
+        *[F.max(flagged(p)).alias(f"flagged{p}") for p in percents],
+        *[F.count(F.when((F.col("position") <= flagged(p)) & (F.col("is_late") == 1), 1)).alias(f"late{p}")
+          for p in percents],
     )
     rows = F.array(
         *[
             F.struct(
                 F.lit(p / 100.0).alias("top_share"),
-                F.lit(flagged[p]).cast("long").alias("flagged"),
+                F.coalesce(F.col(f"flagged{p}"), F.lit(0)).cast("long").alias("flagged"),
                 F.col(f"late{p}").alias("late"),
-                (F.col(f"late{p}") / F.lit(flagged[p]) if flagged[p] else F.lit(None)).cast("double").alias("precision"),
-                (F.col(f"late{p}") / F.lit(all_late) if all_late else F.lit(None)).cast("double").alias("recall"),
+                F.when(F.col(f"flagged{p}") > 0, F.col(f"late{p}") / F.col(f"flagged{p}")).cast("double").alias("precision"),
+                F.when(F.col("all_late") > 0, F.col(f"late{p}") / F.col("all_late")).cast("double").alias("recall"),
             )
             for p in percents
         ]
