@@ -112,9 +112,23 @@ def run_records(spark: SparkSession, models: TrainedModels) -> DataFrame:
     return spark.createDataFrame(rows, schemas.RUNS_SCHEMA)
 
 
-def append_runs(store: LayerStore, runs: DataFrame) -> None:
-    """Add run records to the append-only runs table."""
-    store.append(runs, "gold", "experiment_runs")
+def new_run_id() -> str:
+    return "run-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+
+def append_runs(store: LayerStore, runs: DataFrame, run_id: str) -> None:
+    """Add one execution's run records to the append-only runs table.
+
+    Each execution's records go to their own ``run_id=<id>`` partition, written with overwrite:
+    earlier executions are never touched, and a step retried after a failure replaces its own
+    records instead of adding them twice.
+    """
+    runs.coalesce(1).write.mode("overwrite").parquet(f"{store.path('gold', 'experiment_runs')}/run_id={run_id}")
+
+
+def read_runs(store: LayerStore) -> DataFrame:
+    """The runs table: every execution's records, with the columns of a run record."""
+    return store.read("gold", "experiment_runs").select(*schemas.RUNS_SCHEMA.names)
 
 
 # Jobs -------------------------------------------------------------------------------------
@@ -133,7 +147,7 @@ def train_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both models, append their run records, save the forest; one row per model."""
     store = LayerStore(spark, lake_root(spark, data_dir))
     models = trained(spark, data_dir, store=store)
-    append_runs(store, run_records(spark, models))
+    append_runs(store, run_records(spark, models), new_run_id())
     s = M.FOREST_SETTINGS
     rows = [
         ("logistic_regression", models.logistic_auc, models.train_rows, models.test_rows, None, None, None),
@@ -196,11 +210,12 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs table after one training execution, starting from an empty table."""
-    store = LayerStore(spark, lake_root(spark, data_dir, "runs-log"), register=False)
-    store.replace(spark.createDataFrame([], schemas.RUNS_SCHEMA), "gold", "experiment_runs")
+    run_id = new_run_id()
+    # A new folder per call: the runs table starts empty, as in a fresh workspace.
+    store = LayerStore(spark, f"{lake_root(spark, data_dir, 'runs-log')}/{run_id}", register=False)
     models = trained(spark, data_dir)
-    append_runs(store, run_records(spark, models))
-    return store.read("gold", "experiment_runs")
+    append_runs(store, run_records(spark, models), run_id)
+    return read_runs(store)
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:

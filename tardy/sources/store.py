@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 LAYERS = ("bronze", "silver", "gold")
 
 # Bumped whenever a stored table's schema changes, so new code never meets tables it did not write.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 class SchemaMismatchError(ValueError):
