@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tardy import schemas
 from tardy.functions import delay_days, is_late, is_peak_season, late_counts, week_start
-from tardy.functions import tidy
 from tardy.operators.ranking import prefix_sums, with_positions
 
 
