@@ -51,7 +51,7 @@ def lake_root(spark: SparkSession, data_dir: str, purpose: str = "lake") -> str:
 
 
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
-    """Names and types in order; nullability is not part of a parquet table's contract."""
+    """Names and types in order; parquet files do not keep nullability, so it is not compared."""
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
