@@ -200,3 +200,49 @@ def test_total_on_empty_decisions_is_zero(spark):
                                       "recommended_action string, is_late int")
     assert R.total_shipments(empty).first().total_shipments == 0
     assert R.worst_risk_category(empty).count() == 0
+
+
+def _bronze_rows(spark, rows):
+    return spark.createDataFrame(
+        rows,
+        "shipment_id string, origin_city string, destination_city string, carrier string, "
+        "order_date date, expected_delivery_date date, actual_delivery_date date",
+    )
+
+
+def test_joins_keep_shipments_without_matches(spark):
+    from tardy.operators.features import Lookups, enrich
+
+    # Made-up lookups: weather only for the destination, traffic only for the reverse route.
+    weather = spark.createDataFrame([("Beta", 0.4, "Rain")], schemas.WEATHER_SCHEMA)
+    traffic = spark.createDataFrame([("Beta", "Alpha", 0.9)], schemas.TRAFFIC_SCHEMA)
+    carriers = spark.createDataFrame([("Acme", 0.1, 1.0)], schemas.CARRIER_SCHEMA)
+    day = d.date(2023, 5, 1)
+    bronze = _bronze_rows(spark, [("S1", "Alpha", "Beta", "Acme", day, day, day),
+                                  ("S2", "Alpha", "Beta", None, day, day, None)])
+    rows = {r.shipment_id: r for r in enrich(bronze, Lookups(weather, traffic, carriers)).collect()}
+    assert len(rows) == 2
+    assert rows["S1"].city is None and rows["S1"].weather_severity_score is None
+    assert rows["S1"].avg_traffic_index is None
+    assert rows["S1"].historical_delay_rate == 0.1
+    assert rows["S2"].historical_delay_rate is None and rows["S2"].is_late is None
+
+
+def test_null_audit_on_empty_input_is_null(spark):
+    cols = ", ".join(f"{c} double" for c in ["avg_traffic_index", "weather_severity_score",
+                                               "historical_delay_rate", "avg_delay_days"])
+    empty = spark.createDataFrame([], cols)
+    row = R.null_audit(empty, empty).first()
+    assert tuple(row) == (None, None, None, None, None)
+
+
+def test_band_counts_and_worst_band_on_a_known_split(spark):
+    # 9,517 Medium rows of which 3,517 are late, and 483 Low rows none of which is late.
+    rows = [(f"M{i:05d}", 0.5, "Medium", "Monitor shipment closely", 1 if i < 3517 else 0) for i in range(9517)]
+    rows += [(f"L{i:05d}", 0.1, "Low", "No action required", 0) for i in range(483)]
+    decisions = spark.createDataFrame(rows, "shipment_id string, delay_risk_score double, risk_category string, "
+                                            "recommended_action string, is_late int")
+    assert {r.risk_category: r.shipments for r in R.risk_distribution(decisions).collect()} == {"Medium": 9517, "Low": 483}
+    worst = R.worst_risk_category(decisions).collect()
+    assert [(w.risk_category, w.actual_delay_rate) for w in worst] == [("Medium", pytest.approx(0.3695492276978039))]
+    assert R.top_high_risk(decisions, 20).count() == 0
