@@ -83,3 +83,23 @@ def test_layered_run_decisions_follow_their_scores(spark, sf001):
     )
     assert bad.count() == 0
     assert decisions.count() == decisions.select("shipment_id").distinct().count() == 3926
+
+
+def test_gold_job_reports_unlabelled_rows(spark, sf001):
+    from tardy.sources.store import LayerStore, lake_root
+
+    gold = L.build_ml_delay_dataset(spark, sf001)
+    report = LayerStore(spark, lake_root(spark, sf001)).read("gold", "ml_delay_dataset_report").first()
+    assert report.rows == gold.count()
+    assert report.unlabelled_rows == gold.where(F.col("is_late").isNull()).count() > 0
+
+
+def test_refreshed_carrier_lookup_keeps_the_lookup_schema(spark, sf001):
+    from tardy import schemas
+
+    L.load_carrier_reliability(spark, sf001)
+    refreshed = L.refresh_carrier_reliability(spark, sf001)
+    assert [(f.name, f.dataType) for f in refreshed.schema.fields] == [
+        (f.name, f.dataType) for f in schemas.CARRIER_SCHEMA.fields
+    ]
+    assert refreshed.where((F.col("historical_delay_rate") < 0) | (F.col("historical_delay_rate") > 1)).count() == 0
