@@ -24,3 +24,20 @@ def test_top_k_plans_as_take_ordered(spark, sf001):
     df = Rp.top_high_risk(spark, sf001)
     df.collect()
     assert "TakeOrderedAndProject" in _plan(df)
+
+
+def _feed_read_schema(plan: str) -> str:
+    line = next(x for x in plan.splitlines() if "shipment_feed" in x and "ReadSchema" in x)
+    return line[line.index("ReadSchema"):]
+
+
+def test_reports_read_only_the_feed_columns_they_need(spark, sf001):
+    df = Rp.delay_rate_by_risk(spark, sf001)
+    df.collect()
+    schema = _feed_read_schema(_plan(df))
+    for unused in ("source_file", "origin_state", "destination_state"):
+        assert unused not in schema
+    audit = Rp.late_arrival_audit(spark, sf001)
+    audit.collect()
+    schema = _feed_read_schema(_plan(audit))
+    assert "carrier" not in schema and "source_file" not in schema and "ingested_at" in schema
