@@ -56,10 +56,12 @@ def late_arrival_audit(feed: DataFrame) -> DataFrame:
 def feed_quality_profile(feed: DataFrame) -> DataFrame:
     """Per feed column: distinct records, missing values, untidy text and distinct values.
 
-    The distinct-value counts are exact: each column's values are unpivoted and de-duplicated
-    with a partial aggregate, so frequent values are collapsed before they are shuffled.
+    Counts are over distinct records (copies share a ``record_id``): each record's missing and
+    untidy flags are reduced to one row per id, so only the id and narrow flags are shuffled.
+    Distinct values need no de-duplication (copies hold the same values); each column's values
+    are unpivoted and de-duplicated with a partial aggregate, so frequent values collapse
+    before they are shuffled. All counts are exact.
     """
-    records = distinct_records(feed)
 
     def missing(c: str):
         col = F.col(c)
@@ -67,14 +69,16 @@ def feed_quality_profile(feed: DataFrame) -> DataFrame:
 
     # Flags are projected first: tidying calls a JVM method that Spark treats as
     # non-deterministic, which an aggregate may not evaluate itself.
-    flags = records.select(
+    flags = feed.select(
+        "record_id",
         *[missing(c).alias(f"n_{c}") for c in schemas.FEED_SCHEMA.names],
         *[is_untidy(c).alias(f"u_{c}") for c in FEED_TIDY_COLUMNS],
     )
-    counts = flags.agg(
+    flag_cols = [c for c in flags.columns if c != "record_id"]
+    per_record = flags.groupBy("record_id").agg(*[F.max(c).alias(c) for c in flag_cols])
+    counts = per_record.agg(
         F.count(F.lit(1)).alias("records"),
-        *[F.count(F.when(F.col(f"n_{c}"), 1)).alias(f"n_{c}") for c in schemas.FEED_SCHEMA.names],
-        *[F.count(F.when(F.col(f"u_{c}"), 1)).alias(f"u_{c}") for c in FEED_TIDY_COLUMNS],
+        *[F.count(F.when(F.col(c), 1)).alias(c) for c in flag_cols],
     )
     long = counts.select(
         "records",
@@ -91,7 +95,7 @@ def feed_quality_profile(feed: DataFrame) -> DataFrame:
             )
         ),
     )
-    values = records.select(
+    values = feed.select(
         F.inline(
             F.array(
                 *[
