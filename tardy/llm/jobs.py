@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.llm import mixture, passages, quality, sentencepiece_wfst, simhash
+from tardy.llm import mixture, passages, quality, sentencepiece_wfst, simhash, warc
+from tardy.llm.staging import shared_folder
 
 #: Texts of at least so many words are the long-form domain, the others the short-form one.
 LONG_FORM_WORDS = 400
@@ -73,3 +75,12 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = passages.remove_repeats(_read(spark, data_dir, "documents").select("doc_id", "text"))
     plain = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(plain, 256).alias("kept_sha256"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives without repeated payloads, and lists what the archives hold."""
+    path = f"{shared_folder(spark)}/archives/{uuid.uuid4().hex}"
+    warc.write_archives(_read(spark, data_dir, "pages"), path)
+    records = warc.resolved(warc.read_archives(spark, path))
+    return records.select(F.col("capture_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("original").cast("long").alias("refers_to"))
