@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.llm import mixture, passages, quality, sentencepiece_wfst, simhash, warc
+from tardy.llm import mixture, page_text, passages, quality, sentencepiece_wfst, simhash, warc
 from tardy.llm.staging import shared_folder
 
 #: Texts of at least so many words are the long-form domain, the others the short-form one.
@@ -84,3 +84,9 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = warc.resolved(warc.read_archives(spark, path))
     return records.select(F.col("capture_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           F.col("original").cast("long").alias("refers_to"))
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = page_text.with_main_text(_read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
