@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.llm import mixture, page_text, passages, quality, sentencepiece_wfst, simhash, warc
-from tardy.llm.staging import shared_folder
+from tardy.llm import hamming, licences, mixture, page_text, passages, quality, sentencepiece_wfst, simhash, warc
+from tardy.llm.staging import shared_folder, staged
 
 #: Texts of at least so many words are the long-form domain, the others the short-form one.
 LONG_FORM_WORDS = 400
@@ -90,3 +90,16 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = page_text.with_main_text(_read(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    found = licences.with_licences(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", F.col("n_stated").alias("n_base"), "first_word", "last_word",
+                        F.col("stated_labels").alias("base_labels"), "labels", F.col("licence_score").alias("score"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, its ten nearest among all by the signs of their dimensions."""
+    codes = staged(hamming.sign_codes(_read(spark, data_dir, "embeddings"), "vec_id", "embedding"))
+    return hamming.top_k(codes, codes.where("id % 50 = 0"))
