@@ -37,7 +37,8 @@ def grouped_roc_auc(df: DataFrame, score: str, label: str, groups: list[str]) ->
     agg = cum.groupBy(*groups).agg(
         F.sum("_p").alias("positives"),
         F.sum("_n").alias("negatives"),
-        F.sum(F.col("_p") * (2 * F.col("_cn") - F.col("_n"))).alias("_num"),
+        # Products of two counts outgrow 64 bits at a few billion rows.
+        F.sum(F.col("_p").cast("decimal(18,0)") * (2 * F.col("_cn") - F.col("_n")).cast("decimal(19,0)")).alias("_num"),
     )
     return agg.select(
         *groups,

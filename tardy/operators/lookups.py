@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from tardy import schemas
 from tardy.functions import tidy
 
-# A measured lookup at or below this many rows (a few tens of MB for these narrow tables) is
-# broadcast to every task; a larger one is left to Spark's size-based join choice.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 class LookupKeyError(ValueError):
     """A lookup key maps to two different rows, or is missing."""
@@ -79,13 +75,9 @@ class PreparedLookup:
     def for_join(self) -> DataFrame:
         """The frame for a join against the shipment fact.
 
-        A measured lookup within the limit is hinted for broadcast. An unmeasured one is left to
-        Spark, which broadcasts it only while its size (from file statistics, and at run time
-        from the shuffle that de-duplicates it) stays under ``autoBroadcastJoinThreshold`` and
-        otherwise falls back to a shuffle join.
+        Spark broadcasts it while its size (from file statistics, and at run time from the shuffle
+        that de-duplicates it) stays under ``autoBroadcastJoinThreshold``, and shuffles it beyond.
         """
-        if self.rows is not None and self.rows <= BROADCAST_MAX_ROWS:
-            return F.broadcast(self.frame)
         return self.frame
 
 

@@ -1,9 +1,8 @@
 """Training and scoring jobs: fit the baseline and the forest, record runs, score shipments.
 
-Fitting dominates the run time, so a session fits the two models of a data folder once and
-shares them between the jobs that need them (training report, importances, comparisons,
-scoring). The forest is saved to the folder's model location after fitting, and scoring jobs
-always load it from there, as a separate scoring job on another cluster would.
+The training job fits both models on the data as it is and saves the forest. Scoring jobs load the saved
+forest, as a job on another cluster would. Reports on the models share what the session has fitted on the
+same feed.
 """
 
 from __future__ import annotations
@@ -37,7 +36,7 @@ class TrainedModels:
     finished_at: dt.datetime
 
 
-_FITTED: dict[tuple[str, str], TrainedModels] = {}
+_FITTED: dict[tuple, TrainedModels] = {}
 
 
 def model_path(store: LayerStore) -> str:
@@ -75,30 +74,38 @@ def fit_models(gold: DataFrame, path: str) -> TrainedModels:
             logistic_auc=holdout_auc(logistic, test),
             forest_auc=holdout_auc(forest, test),
             model_path=path,
-            finished_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+            finished_at=dt.datetime.now(dt.timezone.utc),
         )
     finally:
         rows.unpersist()
 
 
-def _session_key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.conf.get("spark.app.id"), os.path.abspath(data_dir)
+def _state(spark: SparkSession, data_dir: str) -> tuple:
+    """Tells whether the feed of a data folder is still the one that a session's models were fitted on."""
+    feed = ShipmentData(spark, data_dir).inputs.feed
+    return spark.conf.get("spark.app.id"), os.path.abspath(data_dir), tuple(sorted(feed.inputFiles())), feed.count()
 
 
-def trained(spark: SparkSession, data_dir: str, gold: DataFrame | None = None,
-            store: LayerStore | None = None) -> TrainedModels:
-    """The models of a data folder, fitted once per session (and saved) when first needed."""
-    key = _session_key(spark, data_dir)
-    if key not in _FITTED:
-        store = store or LayerStore(spark, lake_root(spark, data_dir))
-        gold = gold if gold is not None else ShipmentData(spark, data_dir).gold
-        _FITTED[key] = fit_models(gold, model_path(store))
-    return _FITTED[key]
+def train(spark: SparkSession, data_dir: str, gold: DataFrame | None = None, store: LayerStore | None = None) -> TrainedModels:
+    """Fits both models on the gold data as it is now, and saves the forest."""
+    store = store or LayerStore(spark, lake_root(spark, data_dir))
+    models = fit_models(gold if gold is not None else ShipmentData(spark, data_dir).gold, model_path(store))
+    _FITTED[_state(spark, data_dir)] = models
+    return models
+
+
+def trained(spark: SparkSession, data_dir: str) -> TrainedModels:
+    """The models for a report: those the session has fitted on the same feed, else newly fitted ones."""
+    return _FITTED.get(_state(spark, data_dir)) or train(spark, data_dir)
 
 
 def saved_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The forest saved by the training job, loaded as a scoring job would load it."""
-    return PipelineModel.load(trained(spark, data_dir).model_path)
+    """The forest that the training job saved; trains only if none is stored yet."""
+    path = model_path(LayerStore(spark, lake_root(spark, data_dir)))
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata/_SUCCESS")
+    if not stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(stored):
+        train(spark, data_dir)
+    return PipelineModel.load(path)
 
 
 def run_records(spark: SparkSession, models: TrainedModels) -> DataFrame:
@@ -146,7 +153,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both models, append their run records, save the forest; one row per model."""
     store = LayerStore(spark, lake_root(spark, data_dir))
-    models = trained(spark, data_dir, store=store)
+    models = train(spark, data_dir, store=store)
     append_runs(store, run_records(spark, models), new_run_id())
     s = M.FOREST_SETTINGS
     rows = [

@@ -8,12 +8,17 @@ can query them by name. Three write modes mirror what each layer needs:
   stored one (the old rows stay);
 * ``replace``: replace rows and schema;
 * ``append``: add rows, never touching existing ones (run records).
+
+An overwrite writes a new version folder inside the table's folder, and readers take the newest version
+that Spark marked complete. A write that fails therefore leaves the stored rows and schema as they were,
+and a table may be rebuilt from its own rows. Older versions stay until the storage's clean-up.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +27,7 @@ from pyspark.sql import types as T
 LAYERS = ("bronze", "silver", "gold")
 
 # Bumped whenever a stored table's schema changes, so new code never meets tables it did not write.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 class SchemaMismatchError(ValueError):
@@ -67,6 +72,14 @@ class LayerStore:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def current(self, layer: str, table: str) -> str:
+        """Folder of the newest complete version (the table's own folder if it has no versions)."""
+        path = self.path(layer, table)
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        done = hadoop.Path(f"{path}/v-*/_SUCCESS")
+        found = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+        return max((f.getPath().getParent().toString() for f in found or []), default=path)
+
     def name(self, layer: str, table: str) -> str:
         return f"{self.prefix}{layer}.{table}"
 
@@ -82,22 +95,25 @@ class LayerStore:
 
     def exists(self, layer: str, table: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(layer, table)).schema
+            self.spark.read.parquet(self.current(layer, table)).schema
             return True
         except AnalysisException:
             return False
 
     def schema(self, layer: str, table: str) -> T.StructType | None:
         try:
-            return self.spark.read.parquet(self.path(layer, table)).schema
+            return self.spark.read.parquet(self.current(layer, table)).schema
         except AnalysisException:
             return None
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        return self.spark.read.parquet(self.current(layer, table))
 
     def _write(self, df: DataFrame, layer: str, table: str, mode: str) -> None:
-        df.write.mode(mode).parquet(self.path(layer, table))
+        if mode == "overwrite":
+            df.write.parquet(f"{self.path(layer, table)}/v-{time.time_ns():020d}")
+        else:
+            df.write.mode(mode).parquet(self.current(layer, table))
         self._register(layer, table)
 
     def _register(self, layer: str, table: str) -> None:
@@ -107,7 +123,7 @@ class LayerStore:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{layer}")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
-            f"CREATE TABLE {name} USING parquet LOCATION '{self.path(layer, table)}'"
+            f"CREATE TABLE {name} USING parquet LOCATION '{self.current(layer, table)}'"
         )
 
     def overwrite_keep_schema(self, df: DataFrame, layer: str, table: str) -> None:

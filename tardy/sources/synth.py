@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardy.functions import uniform_hundredths, uniform_int, weighted_choice
-from tardy.operators.lookups import BROADCAST_MAX_ROWS
 
 WEATHER_TYPES = ["Clear", "Rain", "Storm", "Fog"]
 # Days the actual delivery lands after the promise, and their weights out of 100.
@@ -29,15 +28,12 @@ def _salt(seed: int, column: str) -> str:
 def indexed(df: DataFrame, key: str) -> tuple[DataFrame, int]:
     """A dimension table numbered 0..k-1 in key order, and k.
 
-    Members are numbered with a window over the (small, fixed-size) dimension table, never over
-    generated rows; a table above the broadcast limit is refused.
+    Members are numbered with a window over the dimension table, never over generated rows.
     """
     members = df.dropDuplicates([key])
     k = members.count()
-    if k > BROADCAST_MAX_ROWS:
-        raise ValueError(f"{k} members is too many for a generator dimension")
     numbered = members.withColumn("_i", F.row_number().over(Window.orderBy(key)) - 1)
-    return F.broadcast(numbered), k
+    return numbered, k
 
 
 def synth_delivery_dates(df: DataFrame, key: str = "id", seed: int = 42) -> DataFrame:
