@@ -40,9 +40,8 @@ def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | Non
     """Piece ids of every document, and whether decoding them gives the document back."""
     model = sentencepiece_wfst.read_model(model_path or tokenizer_path())
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
-    tokens = sentencepiece_wfst.decoded(sentencepiece_wfst.encoded(docs, model), model)
-    return tokens.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
-                         F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    tokens = sentencepiece_wfst.encoded(docs, model, restored_col="restored")
+    return tokens.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "restored")
 
 
 def held_out(doc_id: Column) -> Column:

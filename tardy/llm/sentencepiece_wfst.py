@@ -19,8 +19,9 @@ import hashlib
 import re
 import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,7 +33,7 @@ from tardy.llm.words import slices
 
 MARK = "▁"
 #: Parts that a process remembers (about 200 bytes each); beyond them its memory starts afresh.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 _BPE, _NORMAL, _USER, _BYTE = 2, 1, 4, 6
 
 
@@ -61,8 +62,10 @@ class Transducer(dict):
         alone = "".join(c for c in map(chr, range(32)) if c not in joined)
         self.part = re.compile("(?s).+" if inner else f"[{re.escape(alone)}]|{MARK}*[^{MARK}{re.escape(alone)}]+|{MARK}+")
         self.score = {p: s for p, (_, s) in self.arcs.items()}
-        #: The piece trie: whether each beginning of a piece is a piece itself.
-        self.trie = {p[:n]: False for p in self.arcs for n in range(1, len(p))} | dict.fromkeys(self.arcs, True)
+        self.pieces = ahocorasick.Automaton()
+        for piece in self.arcs:
+            self.pieces.add_word(piece, piece)
+        self.pieces.make_automaton()
         self.follows: dict[tuple[str, str], bool] = {}
 
     def __missing__(self, part: str) -> bytes:
@@ -80,39 +83,40 @@ class Transducer(dict):
             return [self.arcs[piece][0]]
         return [self.byte[b] for b in piece.encode()] if self.byte else [self.unknown]
 
+    def _ending(self, part: str) -> Iterator[tuple[int, list[str]]]:
+        """For each position, the pieces of the composed transducer that end there."""
+        found: list[list[str]] = [[] for _ in part]
+        for end, piece in self.pieces.iter(part):
+            found[end].append(piece)
+        return enumerate(found, 1)
+
     def _least_weight(self, part: str) -> list[str]:
         """Shortest path where a piece weighs its negative score, and a character without a piece most."""
-        size = len(part)
-        best, back = [0.0] + [np.inf] * size, [0] * (size + 1)
-        for i in range(size):
-            for j in range(i + 1, size + 1):
-                known = self.trie.get(part[i:j])
-                if known or j == i + 1:
-                    weight = best[i] - (self.score[part[i:j]] if known else self.worst)
-                    if weight < best[j]:
-                        best[j], back[j] = weight, i
-                if known is None:
-                    break
-        return self._walk(part, back)
+        best, last = [0.0], [""]
+        for j, pieces in self._ending(part):
+            arcs = [(best[j - len(p)] - self.score[p], -len(p), p) for p in pieces]
+            if not any(length == -1 for _, length, _ in arcs):
+                arcs.append((best[j - 1] - self.worst, -1, part[j - 1]))
+            weight, _, piece = min(arcs)
+            best.append(weight)
+            last.append(piece)
+        return self._walk(last)
 
     def _least_pieces(self, part: str) -> list[str]:
         """The path on which every piece may follow the one before."""
-        size, trie, follows = len(part), self.trie, self.follows
-        back, last = [0] * (size + 1), [""] * (size + 1)
-        for i in range(size):
-            left = last[i]
-            for j in range(i + 1, size + 1):
-                piece = part[i:j]
-                known = trie.get(piece)
-                if (known or j == i + 1) and not last[j]:
-                    allowed = follows.get((left, piece))
-                    if allowed is None:
-                        allowed = follows[left, piece] = self._stay_apart(left, piece)
-                    if allowed:
-                        last[j], back[j] = piece, i
-                if known is None:
+        follows, last = self.follows, [""]
+        for j, pieces in self._ending(part):
+            for piece in pieces:
+                pair = last[j - len(piece)], piece
+                allowed = follows.get(pair)
+                if allowed is None:
+                    allowed = follows[pair] = self._stay_apart(*pair)
+                if allowed:
+                    last.append(piece)
                     break
-        return self._walk(part, back)
+            else:
+                last.append(part[j - 1])
+        return self._walk(last)
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging all characters ends with exactly these two pieces.
@@ -134,18 +138,18 @@ class Transducer(dict):
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
     @staticmethod
-    def _walk(part: str, back: list[int]) -> list[str]:
-        path, j = [], len(part)
+    def _walk(last: list[str]) -> list[str]:
+        path, j = [], len(last) - 1
         while j:
-            path.append(part[back[j]:j])
-            j = back[j]
+            path.append(last[j])
+            j -= len(last[j])
         return path[::-1]
 
     def encode(self, text: str) -> bytes:
         """Piece ids of a whole text, four bytes each."""
         return b"".join(map(self.__getitem__, self.part.findall(self.normalise(text))))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids; bytes that are not UTF-8 become U+FFFD."""
         text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
@@ -166,25 +170,34 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encoded(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with the piece ids of each whole text (``array<int>``).
+def encoded(docs: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "ids",
+            restored_col: str | None = None) -> DataFrame:
+    """``docs`` with the piece ids of each whole text (``array<int>``) in place of the text.
 
-    Every row stays. A null text gets null, an empty one no ids. An existing ``ids_col`` is replaced.
+    With ``restored_col``, each text's ids are decoded again, and that column says whether this gives
+    the text back. Every row stays. A null text gets null, an empty one no ids. Existing columns of these
+    names are replaced.
     """
-    docs = docs.drop(ids_col)
+    names = [c for c in docs.columns if c not in (text_col, ids_col, restored_col)]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = transducer(model)
         for batch in batches:
-            for row, texts in slices(batch, text_col, 4 << 20):
+            for row, texts in slices(batch, text_col):
                 rows = batch.slice(row, len(texts))
-                found = [known.encode(t.as_py()) for t in texts]
+                missing = rows.column(text_col).is_null().to_numpy(False)
+                texts = texts.to_pylist()
+                found = [known.encode(t) for t in texts]
                 ends = np.cumsum([0, *(len(f) // 4 for f in found)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(ends, mask=np.append(rows.column(text_col).is_null().to_numpy(False), False)),
-                                               pa.array(np.frombuffer(b"".join(found), "<i4")))
-                yield pa.RecordBatch.from_arrays([*rows.columns, ids], [*rows.schema.names, ids_col])
-
-    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))]))
+                out = [rows.column(c) for c in names]
+                out.append(pa.ListArray.from_arrays(pa.array(ends, mask=np.append(missing, False)), pa.array(np.frombuffer(b"".join(found), "<i4"))))
+                if restored_col:
+                    out.append(pa.array([known.decode(array("i", f)) == t for f, t in zip(found, texts)], mask=missing))
+                yield pa.RecordBatch.from_arrays(out, [*names, ids_col, *filter(None, [restored_col])])
+
+    fields = [docs.schema[c] for c in names] + [T.StructField(ids_col, T.ArrayType(T.IntegerType()))]
+    fields += [T.StructField(restored_col, T.BooleanType())] if restored_col else []
+    return docs.mapInArrow(encode, T.StructType(fields))
 
 
 def decoded(tokens: DataFrame, model: bytes, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
