@@ -98,9 +98,12 @@ def notices(frequency: dict[int, int], texts: int) -> list[Notice]:
     found = []
     for label, text, keys in TEMPLATES:
         words = _hashes(text)
-        weights = np.log((texts + 1) / (np.array([frequency.get(int(w), 0) for w in words]) + 0.5))
-        weights = np.maximum(weights, 1e-3)
-        rare = np.argsort(-weights, kind="stable")[:RARE_WORDS]
+        n = np.array([frequency.get(int(w), 0) for w in words])
+        # Words that no text has tell no texts apart.
+        weights = np.where(n > 0, np.maximum(np.log((texts + 1) / (n + 0.5)), 1e-3), 0.0)
+        rare = np.argsort(-weights, kind="stable")[:min(RARE_WORDS, (n > 0).sum())]
+        if len(rare) < min(AGREEING, len(words)):
+            continue
         found.append(Notice(label, words, weights, [_hashes(k) for k in keys], rare))
     return found
 

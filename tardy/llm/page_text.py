@@ -131,7 +131,7 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, int]]]:
         above.inside.append(name)
         style = f"{above.style}/{name}.{identity}" if identity else f"{above.style}/{name}"
         place = name if name in ("article", "main") and above.place != "article" else above.place
-        own = bool(identity) or name not in _FLOW and name not in ("html", "body", "article", "main")
+        own = bool(identity) or name not in _FLOW and name not in ("html", "body", "article", "main", "section", "header")
         stack.append(_Element(name, style, bool(above.cut or says or name in _NEVER), place, _hash(style) if own else 0))
     words.append(page[at:])
     end_block()
