@@ -141,9 +141,11 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", key_cols: tuple[str,
                 shard = batch.column(own).to_numpy()[row + words.text_of_word()[at]]
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), pa.array(shard)], ["phrase", "shard"])
 
-    seen = staged(dealt.select(text_col, own).mapInArrow(represent, "phrase long, shard int"))
-    recurring = seen.groupBy("phrase").agg(F.count("*").alias("n")).where("n > 1").select("phrase")
-    known = staged(seen.join(recurring, "phrase").select("shard", F.col("phrase").alias("hash")).distinct())
+    # A phrase has one row for each shard that holds it, however often it stands there.
+    seen = dealt.select(text_col, own).mapInArrow(represent, "phrase long, shard int")
+    seen = staged(seen.groupBy("phrase", "shard").agg(F.count("*").alias("n")))
+    recurring = seen.groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase")
+    known = staged(seen.join(recurring, "phrase").select("shard", F.col("phrase").alias("hash")))
 
     def find(key: tuple, docs: pa.Table, known: pa.Table) -> pa.Table:
         found = [h[at] for *_, h, at in _candidates(docs, text_col, _unsigned(known.column("hash")), window, phrase)]
