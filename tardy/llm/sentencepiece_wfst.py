@@ -33,7 +33,7 @@ from tardy.llm.words import slices
 
 MARK = "▁"
 #: Parts that a process remembers (about 200 bytes each); beyond them its memory starts afresh.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 _BPE, _NORMAL, _USER, _BYTE = 2, 1, 4, 6
 
 
