@@ -18,11 +18,12 @@ def nfc(c: Column | str) -> Column:
 
     Spark has no built-in normaliser, so this calls ICU4J's static composer, which ships with
     Spark for collation support, through the JVM-side ``reflect`` function. It stays in the
-    JVM (no Python worker round trip), and ICU returns text already in NFC on a fast path.
+    JVM (no Python worker round trip). ASCII text, with as many bytes as characters, is in NFC
+    already and is passed on without a call.
     """
     c = as_col(c)
-    return F.when(c.isNotNull(), F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"),
-                                                 F.lit("compose"), c, F.lit(False)))
+    composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))
+    return F.when(F.octet_length(c) > F.char_length(c), composed).otherwise(c)
 
 
 def tidy(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ origin city only. The gold table is one projection of silver (no shuffle).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardy import schemas
@@ -15,20 +15,27 @@ from tardy.functions import is_late, is_peak_season, is_weekend
 from tardy.operators.lookups import PreparedLookup, prepare_lookups
 
 
+def _city_key(city: Column) -> Column:
+    """Lookup key of a shipment's city. The master's spelling, as in "Rio de Janeiro", differs in case only."""
+    return F.initcap(city)
+
+
 def join_weather(shipments: DataFrame, weather: PreparedLookup, flag: str | None = None) -> DataFrame:
     """Origin-city weather; ``city`` is kept in the output and is NULL without a match."""
     w = weather.for_join()
     if flag:
         w = w.withColumn(flag, F.lit(True))
-    return shipments.join(w, shipments["origin_city"] == w["city"], "left")
+    joined = shipments.join(w, _city_key(shipments["origin_city"]) == w["city"], "left")
+    return joined.withColumn("city", F.when(F.col("city").isNotNull(), F.col("origin_city")))
 
 
 def join_traffic(shipments: DataFrame, traffic: PreparedLookup, flag: str | None = None) -> DataFrame:
     """Traffic index of the directed (origin_city, destination_city) route."""
-    t = traffic.for_join()
+    t = traffic.for_join().withColumnsRenamed({"origin_city": "_from", "destination_city": "_to"})
     if flag:
         t = t.withColumn(flag, F.lit(True))
-    return shipments.join(t, ["origin_city", "destination_city"], "left")
+    route = (_city_key(shipments["origin_city"]) == t["_from"]) & (_city_key(shipments["destination_city"]) == t["_to"])
+    return shipments.join(t, route, "left").drop("_from", "_to")
 
 
 def join_carrier(shipments: DataFrame, carriers: PreparedLookup, flag: str | None = None) -> DataFrame:

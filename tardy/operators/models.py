@@ -67,7 +67,7 @@ def training_rows(gold: DataFrame, seed: int = SPLIT_SEED, partitions: int | Non
     return rows.repartition(n, "shipment_id").sortWithinPartitions("shipment_id")
 
 
-def _assembler(features=tuple(schemas.FEATURES)) -> VectorAssembler:
+def assembler(features=tuple(schemas.FEATURES)) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="skip")
 
 
@@ -83,7 +83,7 @@ def logistic_pipeline() -> Pipeline:
         standardization=True,
         fitIntercept=True,
     )
-    return Pipeline(stages=[_assembler(), lr])
+    return Pipeline(stages=[assembler(), lr])
 
 
 FOREST_SETTINGS = {"num_trees": 100, "max_depth": 8, "feature_subset_strategy": "sqrt", "seed": 42}
@@ -111,7 +111,7 @@ def forest_pipeline(num_trees=100, max_depth=8, subset="sqrt", seed=42) -> Pipel
         cacheNodeIds=True,
         checkpointInterval=10,
     )
-    return Pipeline(stages=[_assembler(), rf])
+    return Pipeline(stages=[assembler(), rf])
 
 
 def check_two_classes(class_counts: dict) -> None:

@@ -7,9 +7,11 @@ acts on a frame; lookups are measured (and key-checked) once, when first needed.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tardy.operators import bronze as B
 from tardy.operators import features as FT
@@ -19,12 +21,15 @@ from tardy.sources.inputs import Inputs, load_inputs
 
 
 class ShipmentData:
-    """Lazy layer frames of one data folder."""
+    """Lazy layer frames of one data folder, or of the records that landed there before a time."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, landed_before: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.inputs: Inputs = load_inputs(spark, data_dir)
+        if landed_before:
+            early = self.inputs.feed.where(F.col("ingested_at") < F.lit(landed_before).cast("timestamp_ntz"))
+            self.inputs = replace(self.inputs, feed=early)
 
     @cached_property
     def _prepared(self):
@@ -67,6 +72,10 @@ class ShipmentData:
     def gold(self) -> DataFrame:
         return FT.ml_dataset(self.silver)
 
+    def gold_with(self, *keep: str) -> DataFrame:
+        """Gold rows carrying bronze attributes (dates, carrier, landing time) alongside."""
+        return FT.ml_dataset(FT.enrich(self.bronze, self.lookups), keep=list(keep))
+
     @cached_property
     def decisions(self) -> DataFrame:
         """Stand-in decisions: one per gold row."""

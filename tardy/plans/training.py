@@ -99,11 +99,17 @@ def trained(spark: SparkSession, data_dir: str) -> TrainedModels:
     return _FITTED.get(_state(spark, data_dir)) or train(spark, data_dir)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a complete model lies at ``path``. A pipeline's stages are written after its metadata."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    last = hadoop.Path(f"{path}/stages/1_*/data/_SUCCESS")
+    return bool(last.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(last))
+
+
 def saved_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The forest that the training job saved; trains only if none is stored yet."""
     path = model_path(LayerStore(spark, lake_root(spark, data_dir)))
-    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/metadata/_SUCCESS")
-    if not stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(stored):
+    if not is_stored(spark, path):
         train(spark, data_dir)
     return PipelineModel.load(path)
 

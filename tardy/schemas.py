@@ -30,6 +30,17 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+# Weather and traffic met by a shipment at a moment, as an outside service reports them.
+READINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("reading_id", T.LongType()),
+        T.StructField("shipment_id", T.StringType()),
+        T.StructField("observed_at", T.TimestampNTZType()),
+        T.StructField("weather_severity_score", T.DoubleType()),
+        T.StructField("traffic_index", T.DoubleType()),
+    ]
+)
+
 CITY_MASTER_SCHEMA = T.StructType(
     [T.StructField("city", T.StringType()), T.StructField("state", T.StringType())]
 )

@@ -42,6 +42,11 @@ def read_lookup(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.LOOKUP_SCHEMAS[name]).parquet(path)
 
 
+def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather and traffic readings taken along the way of each shipment."""
+    return spark.read.schema(schemas.READINGS_SCHEMA).parquet(table_path(data_dir, "transit_readings"))
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The five source tables of the delivery-risk jobs, as lazy DataFrames."""
