@@ -111,15 +111,20 @@ def check_records(feed: DataFrame, city_master: DataFrame) -> DataFrame:
     return tidy_records(feed, city_index(city_master)).withColumn("reason", reject_reason())
 
 
-def current_from_checked(checked: DataFrame) -> DataFrame:
-    """One row per shipment: its latest valid record by (ingested_at, record_id)."""
+def current_with_record_id(checked: DataFrame) -> DataFrame:
+    """One row per shipment: its latest valid record by (ingested_at, record_id), which merges compare."""
     rest = [c for c in schemas.BRONZE_COLUMNS if c not in ("shipment_id", "ingested_at")]
     latest = (
         checked.where(F.col("reason").isNull())
         .groupBy("shipment_id")
         .agg(F.max(F.struct("ingested_at", "record_id", *rest)).alias("_r"))
     )
-    return latest.select("shipment_id", *[F.col(f"_r.{c}").alias(c) for c in schemas.BRONZE_COLUMNS[1:]])
+    return latest.select("shipment_id", *[F.col(f"_r.{c}").alias(c) for c in [*schemas.BRONZE_COLUMNS[1:], "record_id"]])
+
+
+def current_from_checked(checked: DataFrame) -> DataFrame:
+    """One row per shipment: its latest valid record by (ingested_at, record_id)."""
+    return current_with_record_id(checked).drop("record_id")
 
 
 def quarantine_from_checked(checked: DataFrame) -> DataFrame:
@@ -143,38 +148,3 @@ def current_shipments(feed: DataFrame, city_master: DataFrame) -> DataFrame:
 def quarantine_records(feed: DataFrame, city_master: DataFrame) -> DataFrame:
     """Every distinct landed record that fails validation, with its reason."""
     return quarantine_from_checked(check_records(feed, city_master))
-
-
-def merge_current(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert incoming current rows into stored ones: the later (ingested_at, record_id) wins.
-
-    Both sides carry ``record_id`` in ``_rid``; the result keeps the bronze columns and
-    ``_rid`` so that a later merge can break ties the same way. Merging the same rows twice
-    changes nothing, and the order in which batches are merged does not matter.
-    """
-    both = stored.unionByName(incoming)
-    rest = [c for c in schemas.BRONZE_COLUMNS if c not in ("shipment_id", "ingested_at")]
-    latest = both.groupBy("shipment_id").agg(
-        F.max(F.struct("ingested_at", "_rid", *rest)).alias("_r")
-    )
-    return latest.select(
-        "shipment_id",
-        *[F.col(f"_r.{c}").alias(c) for c in schemas.BRONZE_COLUMNS[1:]],
-        F.col("_r._rid").alias("_rid"),
-    )
-
-
-def current_with_record_id(checked: DataFrame) -> DataFrame:
-    """Current rows plus the winning ``record_id`` as ``_rid`` (the form merges work on)."""
-    rest = [c for c in schemas.BRONZE_COLUMNS if c not in ("shipment_id", "ingested_at")]
-    latest = (
-        checked.where(F.col("reason").isNull())
-        .withColumnRenamed("record_id", "_rid")
-        .groupBy("shipment_id")
-        .agg(F.max(F.struct("ingested_at", "_rid", *rest)).alias("_r"))
-    )
-    return latest.select(
-        "shipment_id",
-        *[F.col(f"_r.{c}").alias(c) for c in schemas.BRONZE_COLUMNS[1:]],
-        F.col("_r._rid").alias("_rid"),
-    )

@@ -110,7 +110,16 @@ BRONZE_COLUMNS = [
     "ingested_at",
 ]
 
+# The stored form that merges keep up to date, with the record that each row comes from.
+CURRENT_SCHEMA = (
+    "shipment_id string, order_date date, expected_delivery_date date, actual_delivery_date date, "
+    "origin_city string, destination_city string, origin_state string, destination_state string, "
+    "distance_km bigint, carrier string, shipping_mode string, shipment_weight_kg double, "
+    "delivery_status string, ingested_at timestamp_ntz, record_id bigint"
+)
+
 QUARANTINE_COLUMNS = ["record_id", "shipment_id", "reason", "ingested_at", "source_file"]
+QUARANTINE_SCHEMA = "record_id bigint, shipment_id string, reason string, ingested_at timestamp_ntz, source_file string"
 
 # Silver: the 22-column feature table. Joining by name moves the join keys to the front.
 SILVER_COLUMNS = [
@@ -168,6 +177,12 @@ DECISION_COLUMNS = [
     "is_late",
 ]
 
+# Streamed decisions: with the record that each comes from, and whether it could be scored.
+SCORED_RECORD_SCHEMA = (
+    "shipment_id string, delay_risk_score double, risk_category string, recommended_action string, is_late int, "
+    "ingested_at timestamp_ntz, record_id bigint, scored boolean"
+)
+
 # Risk bands: a score below LOW_THRESHOLD is Low, below HIGH_THRESHOLD Medium, otherwise High.
 LOW_THRESHOLD = 0.30
 HIGH_THRESHOLD = 0.70

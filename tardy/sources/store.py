@@ -55,6 +55,13 @@ def lake_root(spark: SparkSession, data_dir: str, purpose: str = "lake") -> str:
     return f"{shared_root(spark)}/tardy/{LAYOUT_VERSION}/{purpose}/{name}-{tag}"
 
 
+def found_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern, on any storage that Spark can reach."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().toString() for f in found or []]
+
+
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
     """Names and types in order; parquet files do not keep nullability, so it is not compared."""
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
@@ -75,10 +82,7 @@ class LayerStore:
     def current(self, layer: str, table: str) -> str:
         """Folder of the newest complete version (the table's own folder if it has no versions)."""
         path = self.path(layer, table)
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-        done = hadoop.Path(f"{path}/v-*/_SUCCESS")
-        found = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-        return max((f.getPath().getParent().toString() for f in found or []), default=path)
+        return max((p.rpartition("/")[0] for p in found_paths(self.spark, f"{path}/v-*/_SUCCESS")), default=path)
 
     def name(self, layer: str, table: str) -> str:
         return f"{self.prefix}{layer}.{table}"
