@@ -36,13 +36,13 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def revisits(captures: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """``(id, original)`` of captures whose payload an earlier id already has.
+    """``(id, digest, original)`` of captures whose payload an earlier id already has.
 
     ``captures`` has ``id``, ``digest`` and ``size``. Payloads under ``min_bytes`` are never revisits.
     """
     large = captures.where(F.col("size") >= min_bytes)
     first = large.groupBy("digest").agg(F.min("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return large.join(first, "digest").where("id <> original").select("id", "original").distinct()
+    return large.join(first, "digest").where("id <> original").select("id", "digest", "original").distinct()
 
 
 def _uuid(capture: Column, digest: Column) -> Column:
@@ -54,12 +54,13 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                    min_bytes: int = 0) -> None:
     """Writes a record for every row of ``pages`` to new archives in ``path``; a null body counts as empty.
 
-    Control characters are left out of URLs. Rows that repeat an id with the same body are written alike.
+    Control characters are left out of URLs. Rows that repeat an id with the same body are written alike; those
+    with another body are captures of their own.
     """
     body = F.coalesce(body_col, F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.regexp_replace(url_col, r"\p{Cntrl}", "").alias("url"), body.alias("body"))
     rows = rows.withColumns({"digest": base32_sha1(F.col("body").cast("binary")), "size": F.octet_length("body")})
-    rows = rows.join(revisits(rows.select("id", "digest", "size"), min_bytes), "id", "left")
+    rows = rows.join(revisits(rows.select("id", "digest", "size"), min_bytes), ["id", "digest"], "left")
     again = F.col("original").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit(END))
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"\r\n{name}: "), value), F.lit(""))

@@ -210,6 +210,14 @@ PAGE = """<html><head><title>T</title></head><body><header>Site</header><div cla
 <aside>s</aside></main><script>if(a<b){{"</p>"}}</script><footer>f"""
 
 
+def test_repeated_capture_ids_keep_their_own_payloads(spark, tmp_path):
+    pages = [(1, "u", "a"), (2, "u", "a"), (2, "u", "b"), (3, "u", "b")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"))
+    got = warc.resolved(warc.read_archives(spark, str(tmp_path / "w"), with_payload=True)).collect()
+    assert sorted((int(r.capture_id), r.record_type, r.payload, r.original or "") for r in got) == [
+        (1, "response", b"a", ""), (2, "response", b"b", ""), (2, "revisit", b"a", "1"), (3, "revisit", b"b", "2")]
+
+
 def test_main_text_without_what_a_site_repeats(spark):
     want = "Big & bold\nOne{0} two link three\nFour five{0}\na\nb"
     assert page_text.main_text(PAGE.format(1)) == want.format(1) + "\nFollow us"
