@@ -2,7 +2,7 @@
 
 Tables live under one root folder on shared storage, ``<root>/<layer>/<table>``, and are also
 registered in the session catalog as ``<prefix><layer>.<table>`` so SQL users and dashboards
-can query them by name. Three write modes mirror what each layer needs:
+can query them by name; a name that stands for a table elsewhere is left alone. Three write modes mirror what each layer needs:
 
 * ``overwrite_keep_schema``: replace the rows, refusing a frame whose schema differs from the
   stored one (the old rows stay);
@@ -17,6 +17,7 @@ and a table may be rebuilt from its own rows. Older versions stay until the stor
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 import time
 
@@ -120,11 +121,22 @@ class LayerStore:
             df.write.mode(mode).parquet(self.current(layer, table))
         self._register(layer, table)
 
+    def _may_name(self, layer: str, table: str) -> bool:
+        """Whether the catalog's name is free or already stands for this store's table."""
+        name = self.name(layer, table)
+        if not self.spark.catalog.tableExists(name):
+            return True
+        place = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+        return any(f"{self.path(layer, table)}/" in f"{r.data_type}/" for r in place)
+
     def _register(self, layer: str, table: str) -> None:
         if not self.register:
             return
         name = self.name(layer, table)
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{layer}")
+        if not self._may_name(layer, table):
+            logging.getLogger(__name__).warning("%s is another table; read this one from %s or give the store a prefix", name, self.root)
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} USING parquet LOCATION '{self.current(layer, table)}'"
