@@ -102,7 +102,7 @@ def _logistic(x: np.ndarray, good: np.ndarray, n: np.ndarray) -> tuple[float, ..
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Learns from ``labels`` (1 good, 0 bad) on a bounded sample: ``sample_rows`` rows of each class
-    build the dictionaries, as many others fit the curve.
+    build the dictionaries, as many others fit the curve, which keeps to the class shares of all labelled rows.
 
     The sample goes by a hash of the id, so it is the same on every run. Other labels, nulls and
     unlabelled texts are ignored; without any good or bad row every text scores 0.5.
@@ -140,7 +140,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     if not counts:
         return raw
     d, short, good, n = (np.array([r[c] for r in counts], float) for c in ("difference", "shortness", "good", "n"))
-    return QualityModel(raw.good, raw.bad, _logistic(_features(d, short), good, n))
+    # The sample's rows weigh as much as makes its class shares those of all labelled rows.
+    usable = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("good")).distinct()
+    rows = {r.good: r["count"] for r in docs.select(F.col(id_col).alias("id")).join(usable, "id").groupBy("good").count().collect()}
+    bad, share = n - good, rows[True] / (rows[True] + rows[False])
+    if good.any() and bad.any():
+        good, bad = good * share * n.sum() / good.sum(), bad * (1 - share) * n.sum() / bad.sum()
+    return QualityModel(raw.good, raw.bad, _logistic(_features(d, short), good, good + bad))
 
 
 def scored(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:

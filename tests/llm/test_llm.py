@@ -172,6 +172,15 @@ def test_quality_scores_hold_on_unseen_labels(spark, docs):
     assert {r.quality_score for r in same_rows(quality.scored(docs, none)).collect()} == {0.5}
 
 
+@pytest.mark.parametrize("sample_rows", [40, 6000])
+def test_quality_scores_keep_the_class_shares_of_all_labels(spark, sample_rows):
+    # Made-up texts that tell nothing of their labels, nine good ones for each bad one.
+    frame = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("the same words in every text").alias("text"))
+    labels = frame.select("doc_id", (F.col("doc_id") % 10 > 0).cast("int").alias("quality"))
+    scores = quality.scored(frame, quality.fit(frame, labels, sample_rows=sample_rows))
+    assert scores.agg(F.avg("quality_score")).first()[0] == pytest.approx(0.9, abs=0.01)
+
+
 def shingles(text):
     w = WORD.findall(text or "")
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
