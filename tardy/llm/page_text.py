@@ -4,7 +4,7 @@ All pages of a host are merged into one tree of styles: a node is an element's p
 ids. A node matters if it differs between pages, measured by two entropies over the host's pages: that of
 its layouts (the tags directly inside) and that of its texts (a text found on every page tells nothing, a text
 found on one page tells most). Branches of low importance are cut from every page, as are elements
-that say what they are (navigation, forms, adverts, comments and so on). Plain paragraphs, headings and
+that say what they are (navigation, forms, adverts, comments and so on), unless they hold the article. Plain paragraphs, headings and
 lists of an article are never cut, however often their text recurs.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -30,13 +31,16 @@ LEAST_PAGES = 5
 LAYOUT_WEIGHT = 0.1
 
 # Elements that are never content, and those whose inside is not markup.
-_NEVER = frozenset("nav footer aside form button select dialog noscript template iframe object svg canvas menu".split())
+_NEVER = frozenset("nav footer aside button select dialog noscript template iframe object svg canvas menu".split())
 _RAW = "script|style|title|textarea|noframes|xmp"
 # Words in a class, id or role that say an element is not content.
 _SAYS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer gdpr menu menubar nav navbar navigation newsletter notice notices popup "
     "promo promoted promotion related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Names that tell of a layout, such as has-sidebar, and elements that hold a page's content whatever they say.
+_LAYOUT = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+")
+_ALWAYS = frozenset("html body main".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 "
     "h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -61,27 +65,60 @@ class _Element:
     cut: bool
     place: str
     node: int = 0
+    doubts: tuple[int, ...] = ()
     inside: list[str] = field(default_factory=list)
 
 
 @dataclass
 class Block:
-    """A text block with the style nodes above it that may be cut, and where it stands."""
+    """A text block with the style nodes above it that may be cut, and where it stands.
+
+    ``doubts`` numbers the elements around it that are forms or say that they are not content.
+    """
 
     text: str
     nodes: tuple[int, ...]
     cut: bool
     place: str
+    doubts: tuple[int, ...] = ()
 
 
 def _hash(*parts: str) -> int:
     return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
+def _settle(blocks: list[Block], forms: set[int], holders: set[int], kept: set[int]) -> None:
+    """Cuts the blocks in doubtful elements, except in those that hold the page's content.
+
+    ``kept`` are known to hold it. Of the ``holders`` (forms, and elements around an article or a main heading), those
+    are kept as well that have more text than the page has without them. Once an article stands free, others in
+    doubtful elements are comments or teasers, and only forms are looked at.
+    """
+    sizes, articles = Counter(), set()
+    for b in blocks:
+        if not b.cut:
+            sizes[b.doubts] += len(b.text)
+            if b.place == "article":
+                articles.add(b.doubts)
+
+    def free() -> tuple[int, bool]:
+        return sum(n for d, n in sizes.items() if kept.issuperset(d)), any(kept.issuperset(d) for d in articles)
+
+    size, found = free()
+    for doubts in sorted(sizes, key=lambda d: (len(d), -sizes[d])):
+        more = set(doubts) - kept
+        if more and more <= (forms if found else holders) and sizes[doubts] > size:
+            kept |= more
+            size, found = free()
+    for b in blocks:
+        b.cut = b.cut or not kept.issuperset(b.doubts)
+
+
 def parse(page: str) -> tuple[list[Block], list[tuple[int, int]]]:
     """The text blocks of a page in order, and ``(node, layout)`` for every styled element."""
     root = _Element("", "", False, "")
     stack, blocks, layouts, words = [root], [], [], []
+    n_doubts, forms, holders, kept = 0, set(), set(), set()
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
@@ -90,7 +127,7 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, int]]]:
             top = stack[-1]
             heading = any(e.tag in _HEADINGS for e in stack)
             hidden = top.cut or any(e.tag == "header" for e in stack) and not (heading and top.place == "article")
-            blocks.append(Block(text, tuple(e.node for e in stack if e.node), hidden, top.place))
+            blocks.append(Block(text, tuple(e.node for e in stack if e.node), hidden, top.place, top.doubts))
 
     def leave() -> None:
         gone = stack.pop()
@@ -108,8 +145,9 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, int]]]:
         if name == "br":
             words.append(" ")
         identity = "" if closing else " ".join(v.strip("\"'").lower() for v in _IDENTITY.findall(token[0]))
-        says = identity and not _SAYS.isdisjoint(re.split(r"[^a-z]+", identity))
+        says = identity and not _SAYS.isdisjoint(re.split(r"[^a-z]+", _LAYOUT.sub("", identity)))
         inline = name not in _BLOCKS and name not in _NEVER
+        caption = name == "label" and any(e.tag == "form" for e in stack)
         if closing:
             if any(e.tag == name for e in stack):
                 if not inline:
@@ -120,7 +158,7 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, int]]]:
                     leave()
                 leave()
             continue
-        if inline and not says or name in _VOID:
+        if inline and not says and not caption or name in _VOID:
             if name == "hr":
                 end_block()
             continue
@@ -130,13 +168,26 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, int]]]:
         above = stack[-1]
         above.inside.append(name)
         style = f"{above.style}/{name}.{identity}" if identity else f"{above.style}/{name}"
-        place = name if name in ("article", "main") and above.place != "article" else above.place
-        own = bool(identity) or name not in _FLOW and name not in ("html", "body", "article", "main", "section", "header")
-        stack.append(_Element(name, style, bool(above.cut or says or name in _NEVER), place, _hash(style) if own else 0))
+        outermost = name in ("article", "main") and above.place != "article"
+        place = name if outermost else above.place
+        own = name not in _ALWAYS and (bool(identity) or name not in _FLOW and name not in ("article", "section", "header"))
+        if name == "main":
+            kept.update(above.doubts)
+        elif outermost or name == "h1":
+            holders.update(above.doubts)
+        doubts = above.doubts
+        if name == "form" or says and not outermost and name not in _ALWAYS:
+            n_doubts += 1
+            doubts = (*doubts, n_doubts)
+            if not says:
+                forms.add(n_doubts)
+                holders.add(n_doubts)
+        stack.append(_Element(name, style, above.cut or caption or name in _NEVER, place, _hash(style) if own else 0, doubts))
     words.append(page[at:])
     end_block()
     while len(stack) > 1:
         leave()
+    _settle(blocks, forms, holders, kept)
     return blocks, layouts
 
 

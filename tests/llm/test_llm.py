@@ -235,6 +235,24 @@ def test_main_text_without_what_a_site_repeats(spark):
     assert got == {**{i: want.format(i) for i in range(8)}, 8: "", 9: "cut &am"}
 
 
+@pytest.mark.parametrize("around", [
+    '<body class="has-sidebar">{}', '<main class="no-sidebar">{}</main>', '<form id=f><input><select><option>o</select>{}<button>Go</button></form>',
+    '<div>Welcome to this site</div><div class="has-sidebar">{}</div>', '<div class="sidebar-wrap">{}<div class="sidebar">Other things to read</div></div>', '<div class="navbar-top"><main>{}</main></div>'])
+@pytest.mark.parametrize("article", ['<article class="post comments-open">{}</article>', "<div><h1>Title</h1>{}</div>"])
+def test_elements_around_the_article_stay_whatever_they_say(around, article):
+    page = around.format(article.format('<p>All of the text.</p><div class="ad">buy</div>'))
+    assert page_text.main_text(page).removeprefix("Welcome to this site\n").removeprefix("Title\n") == "All of the text."
+
+
+def test_comments_teasers_and_forms_beside_the_article_go():
+    long = "Much longer than the article. " * 9
+    for other in ('<section id="comments"><article class="comment">{}</article></section>', '<div class="related"><article>{}</article></div>',
+                  '<form class="search">{}</form>', '<div class="cookie-notice">{}</div>', '<form><label>{}</label><input></form>'):
+        assert page_text.main_text(f"<article><p>Short.</p></article>{other.format(long)}") == "Short."
+        assert page_text.main_text(f'<div class="sidebar-wrap"><article>Short.</article>{other.format(long)}</div>') == "Short."
+        assert page_text.main_text(f"<div>{long}</div>{other.format('Short.')}") == long.strip()
+
+
 def test_licences_by_phrase_and_by_notice(spark, docs):
     texts = ["Released under the MIT License. x under the mit-license", "the GNU General Public License; version 3, licensed", None,
              "Licensed under the Apache License, Version 2.0", "a mit of license apache"]
