@@ -81,6 +81,7 @@ class Block:
     cut: bool
     place: str
     doubts: tuple[int, ...] = ()
+    title: bool = False
 
 
 def _hash(*parts: str) -> int:
@@ -127,7 +128,7 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, int]]]:
             top = stack[-1]
             heading = any(e.tag in _HEADINGS for e in stack)
             hidden = top.cut or any(e.tag == "header" for e in stack) and not (heading and top.place == "article")
-            blocks.append(Block(text, tuple(e.node for e in stack if e.node), hidden, top.place, top.doubts))
+            blocks.append(Block(text, tuple(e.node for e in stack if e.node), hidden, top.place, top.doubts, any(e.tag == "h1" for e in stack)))
 
     def leave() -> None:
         gone = stack.pop()
@@ -191,20 +192,36 @@ def parse(page: str) -> tuple[list[Block], list[tuple[int, int]]]:
     return blocks, layouts
 
 
-def main_text(page: str, unimportant: frozenset[int] = frozenset()) -> str:
-    """The blocks of a page's article (else its main part, else all of it), one a line, without cut branches."""
-    kept = [b for b in parse(page)[0] if not b.cut]
+def _main_part(blocks: list[Block]) -> list[Block]:
+    """The blocks of a page's article (else its main part, else all of it) that are not cut."""
+    kept = [b for b in blocks if not b.cut]
     for place in ("article", "main"):
         if any(b.place == place for b in kept):
-            kept = [b for b in kept if b.place == place]
-            break
-    return "\n".join(b.text for b in kept if unimportant.isdisjoint(b.nodes))
+            return [b for b in kept if b.place == place]
+    return kept
+
+
+def main_text(page: str, unimportant: frozenset[int] = frozenset()) -> str:
+    """The blocks of a page's article (else its main part, else all of it), one a line, without cut branches."""
+    return "\n".join(b.text for b in _main_part(parse(page)[0]) if unimportant.isdisjoint(b.nodes))
+
+
+def _article_key(blocks: list[Block]) -> int:
+    """The same for all captures of an article, whatever changes around it: a hash of the main headings and of the
+    longest block in the branch that has most text. Only the page's main part counts."""
+    blocks = _main_part(blocks)
+    sizes = Counter()
+    for b in blocks:
+        sizes[b.nodes] += len(b.text)
+    most = max(sizes, key=sizes.get, default=())
+    return _hash(*(b.text for b in blocks if b.title), max((b.text for b in blocks if b.nodes == most), key=len, default=""))
 
 
 def style_importance(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
     """``(host, node, pages, importance)`` of every style node on the pages of each host.
 
-    Pages with the same texts count once, so copies of a page do not make its article look like a template.
+    Captures of one article count once, so that they do not make it look like a template, even if adverts or dates
+    around it change.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,7 +229,7 @@ def style_importance(pages: DataFrame, host_col: str, html_col: str) -> DataFram
             rows = set()
             for host, page in zip(batch.column(host_col).to_pylist(), batch.column(html_col).to_pylist()):
                 blocks, layouts = parse(page or "")
-                whole = _hash(*(b.text for b in blocks))
+                whole = _article_key(blocks)
                 rows |= {(host, node, False, _hash(b.text), whole) for b in blocks for node in b.nodes}
                 rows |= {(host, node, True, layout, whole) for node, layout in layouts}
             types = [pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64()]

@@ -253,6 +253,20 @@ def test_comments_teasers_and_forms_beside_the_article_go():
         assert page_text.main_text(f"<div>{long}</div>{other.format('Short.')}") == long.strip()
 
 
+@pytest.mark.parametrize("article", ["<div>{}</div>", '<article class="post">{}</article>', '<div id="text"><h1>Title</h1>{}</div>'])
+def test_captures_of_one_article_are_no_template(spark, article):
+    # Made-up captures that differ in an advert, a footer and a date, and other pages of the same site.
+    lines = [f"This is paragraph {i} of the article." for i in range(40)]
+    text = "".join(f"<p>{x}</p>" for x in lines)
+    page = '<div class="ad">Buy {0}</div><div class="x7">Today: {0}</div>' + article + '<div class="x8">Follow us</div><footer>Seen on day {0}</footer>'
+    rows = [(i, "http://h.example/a", page.replace("{0}", str(i)).replace("{}", text)) for i in range(30)]
+    rows += [(i, f"http://h.example/{i}", page.replace("{0}", str(i)).replace("{}", f"<p>Page {i} has a text of its own.</p>")) for i in range(30, 36)]
+    got = {r.page_id: r.text for r in page_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all("\n".join(lines) in got[i] for i in range(30))
+    assert all(f"Page {i} has a text of its own." in got[i] for i in range(30, 36))
+    assert not any("Follow us" in t for t in got.values())
+
+
 def test_licences_by_phrase_and_by_notice(spark, docs):
     texts = ["Released under the MIT License. x under the mit-license", "the GNU General Public License; version 3, licensed", None,
              "Licensed under the Apache License, Version 2.0", "a mit of license apache"]
