@@ -1,7 +1,7 @@
 """SentencePiece models as weighted finite-state transducers.
 
-A model becomes one transducer: its normaliser, an arc for each piece, and arcs from any character
-without a piece to its bytes. It is composed with an input by following the pieces from every
+A model becomes one transducer: an arc for each piece, and arcs from any character without a piece to
+its bytes. Texts are normalised beforehand, by the SentencePiece library. The transducer is composed with an input by following the pieces from every
 position, and the encoding is the shortest path in the tropical semiring (least sum of weights).
 
 * Unigram models weigh an arc by its negative log-probability.
