@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.llm import hamming, licences, mixture, page_text, passages, quality, sentencepiece_wfst, simhash, warc
+from tardy.llm import collocations, hamming, licences, minhash, mixture, page_text, passages, quality, sentencepiece_wfst, simhash, spelling, warc
 from tardy.llm.staging import shared_folder, staged
 
 #: Texts of at least so many words are the long-form domain, the others the short-form one.
@@ -102,3 +102,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th embedding, its ten nearest among all by the signs of their dimensions."""
     codes = staged(hamming.sign_codes(_read(spark, data_dir, "embeddings"), "vec_id", "embedding"))
     return hamming.top_k(codes, codes.where("id % 50 = 0"))
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and the smallest id among the documents similar to it."""
+    return minhash.near_duplicates(_read(spark, data_dir, "documents"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of every language, with their counts and an example document."""
+    return collocations.collocations(_read(spark, data_dir, "documents"))
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every common word with its likely right spelling. One occurrence in 97 loses a letter first, by a checksum of
+    document and word, so that there are slips to find whose right spelling is known."""
+    slips = spelling.word_counts(_read(spark, data_dir, "documents"), slip_every=97)
+    return spelling.variants(slips.where("n >= 3"))

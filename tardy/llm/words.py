@@ -122,3 +122,10 @@ def window_hashes(h: np.ndarray, size: int) -> np.ndarray:
         power = mix(power[:-run] * factor + power[run:])
         run, odd = run * 2, odd * int(_ODD_3) % (1 << 64)
     return mix(total[:len(h) - size + 1])
+
+
+def powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``count - 1``, modulo 2 to the 64th."""
+    factors = np.full(count, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors, dtype=np.uint64)
