@@ -10,8 +10,8 @@ Texts that agree in a whole band of the signature share a bucket. Buckets are ne
 1. Every set is compared with one partner, a well-connected set of its buckets (copies count as one set). In a large
    group of near copies that joins nearly all of them.
 2. What remains are pairs from different groups in one bucket. Shingles that stand in one set only cannot be shared,
-   so sets with too many of them have no partner at all, and most other pairs are ruled out by their counts.
-   All that is left is compared.
+   so sets with too many of them have no partner at all. For the others a short parity sketch gives the least number of
+   shingles in which two sets can differ, which rules out nearly all pairs without a link. All that is left is compared.
 
 Every link is confirmed on the full sets. With 32 bands of 4 ranks, a pair at the least similarity of 0.85 agrees in
 17 bands on average; it is missed below ``LEAST_BANDS``, which happens less than once in a million.
@@ -37,6 +37,7 @@ SHINGLE_WORDS = 3
 LEAST_PERCENT = 85
 SIZE, BANDS = 128, 32
 LEAST_BANDS = 4
+PARITY_WORDS = 16
 #: Pairs of one set that are compared in one task.
 PAIRS_PER_COPY = 500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -94,8 +95,21 @@ def band_buckets(ranks: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return h
 
 
+def parity_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """``PARITY_WORDS`` times 64 bits per set: each tells whether the set has an odd number of the shingles that fall on it.
+
+    Shared shingles leave two sketches alike, so the sets differ in at least as many shingles as their sketches in bits.
+    """
+    out = np.zeros((len(sets), PARITY_WORDS), np.uint64)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    slot = mix(np.concatenate([*sets, np.zeros(0, np.uint64)]))
+    word = (slot >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    np.bitwise_xor.at(out.reshape(-1), owner * PARITY_WORDS + word.astype(np.int64), np.uint64(1) << (slot & np.uint64(63)))
+    return out
+
+
 def _sketched(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """``(id, n, high, low, buckets, shingles)``: every text's set with a 128-bit digest of it."""
+    """``(id, n, high, low, buckets, parity, shingles)``: every text's set with a 128-bit digest of it."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,22 +122,34 @@ def _sketched(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFr
                 yield pa.RecordBatch.from_arrays([
                     batch.column(id_col).slice(row, len(texts)), pa.array(sizes), pa.array(digest[:, 0]), pa.array(digest[:, 1]),
                     pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, buckets.reshape(-1).view(np.int64)),
+                    pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * PARITY_WORDS,
+                                             parity_sketches(sets).reshape(-1).view(np.int64)),
                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), whole),
-                ], ["id", "n", "high", "low", "buckets", "shingles"])
+                ], ["id", "n", "high", "low", "buckets", "parity", "shingles"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
-        scan, f"id {kind}, n long, high long, low long, buckets array<long>, shingles array<long>")
+        scan, f"id {kind}, n long, high long, low long, buckets array<long>, parity array<long>, shingles array<long>")
 
 
 def _alike(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return shared * 100 >= (n_a + n_b - shared) * percent
 
 
+def _may_be_alike(parity_a: Column, parity_b: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    differ = sum(F.bit_count(F.get(parity_a, F.lit(i)).bitwiseXOR(F.get(parity_b, F.lit(i)))) for i in range(PARITY_WORDS))
+    return differ * (100 + percent) <= (n_a + n_b) * (100 - percent)
+
+
+def _sets_of(marked: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The full sets of some rows. Their ids are written first: while they are few, the sets need no shuffle."""
+    return staged(marked.select("row", "parity", "shingles").join(staged(nodes.select(F.col("node").alias("row")).distinct()), "row", "left_semi"))
+
+
 def _confirmed(pairs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of rows whose full sets are alike. ``a`` may stand in any number of pairs."""
     pairs = staged(pairs)
-    sets = marked.select("row", "shingles")
+    sets = _sets_of(marked, pairs.select(F.explode(F.array("a", "b")).alias("node")))
     counts = pairs.groupBy("a").agg(F.count("*").alias("pairs"))
     copies = F.ceil(F.col("pairs") / PAIRS_PER_COPY)
     dealt = join_counted(pairs, counts, ["a"], "pairs").select("a", "b", F.pmod(F.xxhash64("b"), copies).alias("copy"))
@@ -158,7 +184,7 @@ def _other_pairs(members: DataFrame, groups: DataFrame, marked: DataFrame, perce
         return staged(join_counted(rows, staged(most.where("groups > 1")), ["bucket"], "rows").drop("rows", "groups"))
 
     rows = mixed(grouped)
-    held = rows.select("node", "n").distinct().join(marked.select("row", "shingles"), F.col("node") == F.col("row"))
+    held = _sets_of(marked, rows).withColumnRenamed("row", "node")
     alone = (
         held.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
         .agg(F.count("*").alias("sets"), F.min("node").alias("node")).where("sets = 1")
@@ -166,11 +192,13 @@ def _other_pairs(members: DataFrame, groups: DataFrame, marked: DataFrame, perce
     )
     rows = rows.join(alone, "node", "left").withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0)))
     rows = mixed(rows.where(F.col("common") * 100 >= F.col("n") * percent).drop("most", "alone"))
+    rows = rows.join(held.select("node", "parity"), "node")
     a, b = rows.where("root <> most").alias("a"), rows.alias("b")
     shared = F.least("a.common", "b.common")
     pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.root") != F.col("b.root"))
                    & ((F.col("b.root") == F.col("b.most")) | (F.col("a.node") < F.col("b.node")))
-                   & _alike(shared, F.col("a.n"), F.col("b.n"), percent))
+                   & _alike(shared, F.col("a.n"), F.col("b.n"), percent)
+                   & _may_be_alike(F.col("a.parity"), F.col("b.parity"), F.col("a.n"), F.col("b.n"), percent))
     pairs = pairs.select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))
     return pairs.groupBy("a", "b").agg(F.count("*").alias("bands")).where(F.col("bands") >= LEAST_BANDS).select("a", "b")
 
