@@ -7,10 +7,10 @@ every component has one, which for most texts is after two or three steps.
 
 Texts that agree in a whole band of the signature share a bucket. Buckets are never expanded into all their pairs:
 
-1. Every set is compared with one partner, a well-connected set of its buckets (copies count as one set). In a large
-   group of near copies that joins nearly all of them.
-2. What remains are pairs from different groups in one bucket. Shingles that stand in one set only cannot be shared,
-   so sets with too many of them have no partner at all. For the others a short parity sketch gives the least number of
+1. Shingles that stand in one set only cannot be shared, so sets with too many of them have no partner and leave.
+2. Of the others, every set is compared with one partner, the set of its buckets with the least shingles of its own
+   (copies count as one set). In a large group of near copies that joins nearly all of them.
+3. What remains are pairs from different groups in one bucket. A short parity sketch gives the least number of
    shingles in which two sets can differ, which rules out nearly all pairs without a link. All that is left is compared.
 
 Every link is confirmed on the full sets. With 32 bands of 4 ranks, a pair at the least similarity of 0.85 agrees in
@@ -19,7 +19,7 @@ Every link is confirmed on the full sets. With 32 bands of 4 ranks, a pair at th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -108,28 +108,44 @@ def parity_sketches(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _sketched(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """``(id, n, high, low, buckets, parity, shingles)``: every text's set with a 128-bit digest of it."""
+def _digests(sets: list[np.ndarray]) -> np.ndarray:
+    return np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets), "<i8").reshape(-1, 2)
+
+
+def _lists(values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.reshape(-1).view(np.int64))
+
+
+def _scan(docs: DataFrame, work: Callable[[list[np.ndarray]], list[pa.Array]], words: int, schema: str) -> DataFrame:
+    """``(id, n, high, low)`` and more for every text: the size of its set, a 128-bit digest of it, and what ``work`` gives."""
+    names = ["id", "n", "high", "low", *(field.split()[0] for field in schema.split(", "))]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in slices(batch, text_col):
+            for row, texts in slices(batch, "text"):
                 sets = shingle_sets(texts, words)
-                sizes = np.array([len(s) for s in sets], np.int64)
-                digest = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets), "<i8").reshape(-1, 2)
-                buckets = band_buckets(signatures(sets))
-                whole = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+                digest = _digests(sets)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(id_col).slice(row, len(texts)), pa.array(sizes), pa.array(digest[:, 0]), pa.array(digest[:, 1]),
-                    pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, buckets.reshape(-1).view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * PARITY_WORDS,
-                                             parity_sketches(sets).reshape(-1).view(np.int64)),
-                    pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), whole),
-                ], ["id", "n", "high", "low", "buckets", "parity", "shingles"])
+                    batch.column("id").slice(row, len(texts)), pa.array(np.array([len(s) for s in sets], np.int64)),
+                    pa.array(digest[:, 0]), pa.array(digest[:, 1]), *work(sets)], names)
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(scan, f"id {kind}, n long, high long, low long, {schema}")
+
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        scan, f"id {kind}, n long, high long, low long, buckets array<long>, parity array<long>, shingles array<long>")
+def _full_sets(docs: DataFrame, sets: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """``(node, parity, shingles)`` of all sets in ``members``, from one document of each."""
+
+    def whole(sets: list[np.ndarray]) -> list[pa.Array]:
+        ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+        values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+        return [_lists(parity_sketches(sets)), pa.ListArray.from_arrays(ends, values)]
+
+    # The ids are written first: while they are few, they go to the documents and not the other way round.
+    wanted = staged(sets.join(members.select("node").distinct(), "node", "left_semi").select("node", "least", "high", "low"))
+    texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["least"]), "left_semi")
+    found = _scan(texts, whole, words, "parity array<long>, shingles array<long>").drop("id", "n")
+    return staged(wanted.drop("least").join(found, ["high", "low"]).dropDuplicates(["node"]).drop("high", "low"))
 
 
 def _alike(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
@@ -141,63 +157,54 @@ def _may_be_alike(parity_a: Column, parity_b: Column, n_a: Column, n_b: Column,
     return differ * (100 + percent) <= (n_a + n_b) * (100 - percent)
 
 
-def _sets_of(marked: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The full sets of some rows. Their ids are written first: while they are few, the sets need no shuffle."""
-    return staged(marked.select("row", "parity", "shingles").join(staged(nodes.select(F.col("node").alias("row")).distinct()), "row", "left_semi"))
-
-
-def _confirmed(pairs: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of rows whose full sets are alike. ``a`` may stand in any number of pairs."""
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets are alike. ``a`` may stand in any number of pairs."""
     pairs = staged(pairs)
-    sets = _sets_of(marked, pairs.select(F.explode(F.array("a", "b")).alias("node")))
-    counts = pairs.groupBy("a").agg(F.count("*").alias("pairs"))
+    counts = staged(pairs.groupBy("a").agg(F.count("*").alias("pairs")))
     copies = F.ceil(F.col("pairs") / PAIRS_PER_COPY)
     dealt = join_counted(pairs, counts, ["a"], "pairs").select("a", "b", F.pmod(F.xxhash64("b"), copies).alias("copy"))
-    first = counts.join(sets, F.col("a") == F.col("row")).select(
+    first = counts.join(full, F.col("a") == F.col("node")).select(
         "a", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)).alias("copy"), F.col("shingles").alias("left"))
-    second = dealt.join(sets, F.col("b") == F.col("row")).select("a", "b", "copy", F.col("shingles").alias("right"))
-    both = second.join(first, ["a", "copy"])
+    second = dealt.join(full, F.col("b") == F.col("node")).select("a", "b", "copy", F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
-    return staged(both.where(_alike(shared, F.size("left"), F.size("right"), percent)).select("a", "b"))
+    return staged(second.join(first, ["a", "copy"]).where(
+        _alike(shared, F.size("left"), F.size("right"), percent)).select("a", "b"))
+
+
+def _with_partners(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The members that can have a partner, each with the number of its shingles that stand in other sets too."""
+    alone = (
+        full.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        .agg(F.count("*").alias("sets"), F.min("node").alias("node")).where("sets = 1")
+        .groupBy("node").agg(F.count("*").alias("alone"))
+    )
+    common = F.col("n") - F.coalesce("alone", F.lit(0))
+    return staged(members.join(alone, "node", "left").withColumn("common", common).where(
+        common * 100 >= F.col("n") * percent).select("bucket", "node", "n", "common"))
 
 
 def _first_pairs(members: DataFrame) -> DataFrame:
-    """For every set the best-connected set with which it shares most buckets."""
-    weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    leads = members.join(weight, "node").groupBy("bucket").agg(
-        F.max(F.struct("weight", "node")).getField("node").alias("lead"), F.first("size").alias("rows"))
-    met = join_counted(members.select("node", "bucket", "n"), staged(leads), ["bucket"], "rows").where("node <> lead")
+    """For every set one partner: of the sets that lead its buckets, the one with which it shares most buckets."""
+    leads = members.groupBy("bucket").agg(
+        F.max(F.struct(F.col("common") / F.col("n"), "node")).getField("node").alias("lead"), F.count("*").alias("rows"))
+    met = join_counted(members.select("node", "bucket"), staged(leads.where("rows > 1")), ["bucket"], "rows").where("node <> lead")
     best = met.groupBy("node", "lead").agg(F.count("*").alias("bands")).groupBy("node").agg(
         F.max(F.struct("bands", "lead")).getField("lead").alias("a"))
     return best.select("a", F.col("node").alias("b"))
 
 
-def _other_pairs(members: DataFrame, groups: DataFrame, marked: DataFrame, percent: int) -> DataFrame:
+def _other_pairs(members: DataFrame, groups: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in one bucket that are not in one group yet and may still be alike."""
-    grouped = members.join(groups, "node", "left").select("bucket", "node", "n", F.coalesce("root", "node").alias("root"))
-
-    def mixed(rows: DataFrame) -> DataFrame:
-        """Only buckets with several groups, each row knowing the bucket's largest group."""
-        parts = rows.groupBy("bucket", "root").agg(F.count("*").alias("size"))
-        most = parts.groupBy("bucket").agg(F.max(F.struct("size", "root")).getField("root").alias("most"),
-                                           F.sum("size").alias("rows"), F.count("*").alias("groups"))
-        return staged(join_counted(rows, staged(most.where("groups > 1")), ["bucket"], "rows").drop("rows", "groups"))
-
-    rows = mixed(grouped)
-    held = _sets_of(marked, rows).withColumnRenamed("row", "node")
-    alone = (
-        held.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        .agg(F.count("*").alias("sets"), F.min("node").alias("node")).where("sets = 1")
-        .groupBy("node").agg(F.count("*").alias("alone"))
-    )
-    rows = rows.join(alone, "node", "left").withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0)))
-    rows = mixed(rows.where(F.col("common") * 100 >= F.col("n") * percent).drop("most", "alone"))
-    rows = rows.join(held.select("node", "parity"), "node")
+    rows = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parts = rows.groupBy("bucket", "root").agg(F.count("*").alias("size"))
+    most = parts.groupBy("bucket").agg(F.max(F.struct("size", "root")).getField("root").alias("most"),
+                                       F.sum("size").alias("rows"), F.count("*").alias("groups"))
+    rows = join_counted(rows, staged(most.where("groups > 1")), ["bucket"], "rows")
+    rows = staged(rows.join(full.select("node", "parity"), "node"))
     a, b = rows.where("root <> most").alias("a"), rows.alias("b")
-    shared = F.least("a.common", "b.common")
     pairs = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.root") != F.col("b.root"))
                    & ((F.col("b.root") == F.col("b.most")) | (F.col("a.node") < F.col("b.node")))
-                   & _alike(shared, F.col("a.n"), F.col("b.n"), percent)
+                   & _alike(F.least("a.common", "b.common"), F.col("a.n"), F.col("b.n"), percent)
                    & _may_be_alike(F.col("a.parity"), F.col("b.parity"), F.col("a.n"), F.col("b.n"), percent))
     pairs = pairs.select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))
     return pairs.groupBy("a", "b").agg(F.count("*").alias("bands")).where(F.col("bands") >= LEAST_BANDS).select("a", "b")
@@ -211,7 +218,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest id that a text reaches over links, its own included, and ``kept`` tells the row with that id. Null texts and
     texts without words have no shingles and no links. Repeated rows all stay. An empty table gives an empty result.
     """
-    marked = staged(_sketched(docs, id_col, text_col, words).withColumn("row", F.monotonically_increasing_id()))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    banded = _scan(docs, lambda sets: [_lists(band_buckets(signatures(sets)))], words, "buckets array<long>")
+    marked = staged(banded.withColumn("row", F.monotonically_increasing_id()))
     sets = staged(marked.where("n > 0").groupBy("high", "low").agg(
         F.min("row").alias("node"), F.min("id").alias("least"), F.first("n").alias("n"), F.count("*").alias("copies")))
     posted = sets.select("node", "n").join(marked.select("row", "buckets"), F.col("node") == F.col("row")).select(
@@ -219,9 +228,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = staged(posted.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = staged(join_counted(posted, sizes, ["bucket"], "size"))
 
-    links = _confirmed(_first_pairs(members), marked, percent)
-    groups = staged(connected(links))
-    more = _confirmed(_other_pairs(members, groups.select("node", "root"), marked, percent), marked, percent)
+    full = _full_sets(docs, sets, members, words)
+    members = _with_partners(members, full, percent)
+    links = _confirmed(_first_pairs(members), full, percent)
+    more = _confirmed(_other_pairs(members, staged(connected(links)), full, percent), full, percent)
     groups = connected(links.union(more))
 
     rooted = staged(sets.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
