@@ -516,3 +516,22 @@ def landing_volume_anomalies(checked: DataFrame, trailing_days: int = 28) -> Dat
         sd.alias("trailing_stddev"),
         F.when(sd > 0, (F.col("records") - mean) / sd).alias("z_score"),
     )
+
+
+# Time to delivery ---------------------------------------------------------------------------
+
+
+def delivery_time_curve(shipments: DataFrame) -> DataFrame:
+    """Share of each carrier's shipments still open after each number of days on which one was delivered.
+
+    A shipment that is not delivered counts as open up to its latest record and is left out after it, so shipments under way
+    do not make a carrier look faster than it is. Windows run over one row per carrier and day.
+    """
+    delivered = F.col("delivery_status") == "Delivered"
+    lasted = F.greatest(F.datediff(F.when(delivered, F.col("actual_delivery_date")).otherwise(F.to_date("ingested_at")), "order_date"), F.lit(0))
+    per_day = shipments.groupBy("carrier", lasted.alias("day")).agg(
+        F.count(F.lit(1)).alias("ended"), F.count_if(delivered).alias("delivered"))
+    later = Window.partitionBy("carrier").orderBy(F.desc("day"))
+    open_days = per_day.withColumn("open", F.sum("ended").over(later)).where("delivered > 0")
+    share = F.product(1 - F.col("delivered") / F.col("open")).over(Window.partitionBy("carrier").orderBy("day"))
+    return open_days.select("carrier", "day", "open", "delivered", share.alias("share_open"))

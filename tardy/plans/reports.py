@@ -24,7 +24,12 @@ def risk_decisions_fixed_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.total_shipments(ShipmentData(spark, data_dir).decisions)
+    # Every current shipment has one decision, so no lookup is needed to count them.
+    return R.total_shipments(ShipmentData(spark, data_dir).bronze)
+
+
+def delivery_time_curve_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.delivery_time_curve(ShipmentData(spark, data_dir).bronze)
 
 
 def late_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,6 +263,17 @@ def _late_rate_sql(keys: str, where: str = "") -> str:
 
 RISK_DECISIONS_FIXED_SCORE_SQL = FIXED_SCORE_DECISIONS_SQL
 TOTAL_SHIPMENTS_SQL = _L + "SELECT count(*) AS total_shipments FROM decisions"
+DELIVERY_TIME_CURVE_BY_CARRIER_SQL = _L + """, lasting AS (
+    SELECT carrier, delivery_status = 'Delivered' AS done,
+           greatest(date_diff('day', order_date, CASE WHEN done THEN actual_delivery_date ELSE ingested_at::DATE END), 0)::INT AS day
+    FROM bronze
+), days AS (
+    SELECT d.carrier, d.day, count(*) AS open, count(*) FILTER (l.done AND l.day = d.day) AS delivered
+    FROM (SELECT DISTINCT carrier, day FROM lasting WHERE done) d JOIN lasting l ON l.carrier = d.carrier AND l.day >= d.day
+    GROUP BY 1, 2
+)
+SELECT a.carrier, a.day, any_value(a.open) AS open, any_value(a.delivered) AS delivered, product(1 - b.delivered / b.open) AS share_open
+FROM days a JOIN days b ON a.carrier = b.carrier AND b.day <= a.day GROUP BY 1, 2"""
 LATE_DISTRIBUTION_SQL = (
     _L + "SELECT actual_delivery_date > expected_delivery_date AS is_late, count(*) AS shipments "
     "FROM bronze GROUP BY 1"

@@ -81,9 +81,17 @@ def fit_models(gold: DataFrame, path: str) -> TrainedModels:
 
 
 def _state(spark: SparkSession, data_dir: str) -> tuple:
-    """Tells whether the feed of a data folder is still the one that a session's models were fitted on."""
-    feed = ShipmentData(spark, data_dir).inputs.feed
-    return spark.conf.get("spark.app.id"), os.path.abspath(data_dir), tuple(sorted(feed.inputFiles())), feed.count()
+    """Tells whether the tables of a data folder are still those that a session's models were fitted on: their files,
+    with the size and the time of the last change of each."""
+    inputs = ShipmentData(spark, data_dir).inputs
+    tables = [inputs.feed, *map(inputs.lookup, ("city_master", "weather_risk", "traffic_risk", "carrier_reliability"))]
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = []
+    for name in sorted(name for table in tables for name in table.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        files.append((name, status.getLen(), status.getModificationTime()))
+    return spark.conf.get("spark.app.id"), os.path.abspath(data_dir), tuple(files)
 
 
 def train(spark: SparkSession, data_dir: str, gold: DataFrame | None = None, store: LayerStore | None = None) -> TrainedModels:
@@ -226,7 +234,7 @@ def record_experiment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     run_id = new_run_id()
     # A new folder per call: the runs table starts empty, as in a fresh workspace.
     store = LayerStore(spark, f"{lake_root(spark, data_dir, 'runs-log')}/{run_id}", register=False)
-    models = trained(spark, data_dir)
+    models = train(spark, data_dir)  # a record stands for a training, so no earlier fit is reused
     append_runs(store, run_records(spark, models), run_id)
     return read_runs(store)
 

@@ -180,7 +180,7 @@ DECISION_COLUMNS = [
 # Streamed decisions: with the record that each comes from, and whether it could be scored.
 SCORED_RECORD_SCHEMA = (
     "shipment_id string, delay_risk_score double, risk_category string, recommended_action string, is_late int, "
-    "ingested_at timestamp_ntz, record_id bigint, scored boolean"
+    "ingested_at timestamp_ntz, record_id bigint, scored boolean, model string"
 )
 
 # Risk bands: a score below LOW_THRESHOLD is Low, below HIGH_THRESHOLD Medium, otherwise High.

@@ -109,6 +109,10 @@ def synth_weather_risk(cities: DataFrame, seed: int = 42) -> DataFrame:
     )
 
 
+#: About how many city pairs one task makes.
+PAIRS_PER_TASK = 1_000_000
+
+
 def synth_traffic_risk(cities: DataFrame, seed: int = 42) -> DataFrame:
     """One row per ordered pair of distinct cities, each direction drawn on its own.
 
@@ -117,7 +121,8 @@ def synth_traffic_risk(cities: DataFrame, seed: int = 42) -> DataFrame:
     distinct cities exactly once without a theta or cross join.
     """
     city_idx, k = indexed(cities.select("city"), "city")
-    steps = city_idx.select(
+    # Each city brings k - 1 pairs, so the cities are dealt out before they are paired.
+    steps = city_idx.repartition(2 + k * k // PAIRS_PER_TASK, "city").select(
         F.col("_i").alias("_o"), F.col("city").alias("origin_city"),
         F.explode(F.sequence(F.lit(1), F.lit(max(k - 1, 1)))).alias("_s"),
     ).where(F.lit(k) > 1)

@@ -10,6 +10,7 @@ from tests.compare import assert_same
 CASES = [
     ("risk_decisions_fixed_score", R.RISK_DECISIONS_FIXED_SCORE_SQL, ["shipment_id"]),
     ("total_shipments", R.TOTAL_SHIPMENTS_SQL, None),
+    ("delivery_time_curve_by_carrier", R.DELIVERY_TIME_CURVE_BY_CARRIER_SQL, ["carrier", "day"]),
     ("late_distribution", R.LATE_DISTRIBUTION_SQL, None),
     ("weekend_distribution", R.WEEKEND_DISTRIBUTION_SQL, None),
     ("class_distribution", R.CLASS_DISTRIBUTION_SQL, None),
