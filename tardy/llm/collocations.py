@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tardy.llm.bitmaps import bitmap_of, listed
 from tardy.llm.hot_keys import join_counted
 from tardy.llm.staging import staged
 from tardy.llm.words import Words, mix, powers, slices, words_of
@@ -35,7 +36,6 @@ LEAST_COUNT = 30
 COVERED_PERCENT = 80
 TOP = 2000
 NO_LANGUAGE = "und"
-BITMAP_BITS = 27
 _SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
@@ -89,26 +89,9 @@ class _Slice:
         return at[first], n
 
 
-def _listed(bitmap: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    slot = (fingerprints >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-    return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
-
-
-def _inner(listed: np.ndarray, starts: np.ndarray, size: int, part: int) -> np.ndarray:
+def _inner(known: np.ndarray, starts: np.ndarray, size: int, part: int) -> np.ndarray:
     """Which runs of ``size`` words hold only listed runs of ``part`` words."""
-    return reduce(np.logical_and, [listed[i:i + len(starts)] for i in range(size - part + 1)], starts)
-
-
-def _bitmap(fingerprints: DataFrame) -> np.ndarray:
-    """A bitmap of the leading bits of a table of fingerprints: always ``2 ** BITMAP_BITS`` bits."""
-    slot = F.shiftrightunsigned("fingerprint", 64 - BITMAP_BITS) + 1
-    parts = fingerprints.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
-    out = np.zeros((1 << BITMAP_BITS) // 8, np.uint8)
-    for row in parts:
-        at = (row.part - 1) * len(row.bits)
-        out[at:at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return out
+    return reduce(np.logical_and, [known[i:i + len(starts)] for i in range(size - part + 1)], starts)
 
 
 def _scan(docs: DataFrame, work: Callable[[_Slice, pa.Array], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -150,7 +133,7 @@ def _frequent(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
             part = _Slice(batch.column("phrase"), batch.column("lang"))
             yield pa.RecordBatch.from_arrays([pa.array(part.fingerprints(1).view(np.int64))], ["fingerprint"])
 
-    common = _bitmap(singles.select("phrase", "lang").mapInArrow(own, "fingerprint long"))
+    common = bitmap_of(singles.select("phrase", "lang").mapInArrow(own, "fingerprint long"))
 
     def counted(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for values in found:
@@ -161,20 +144,20 @@ def _frequent(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
         return rows.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
     def pairs(part: _Slice, ids: pa.Array) -> Iterator[pa.RecordBatch]:
-        ok = _inner(_listed(common, part.fingerprints(1)), part.starts(2), 2, 1)
+        ok = _inner(listed(common, part.fingerprints(1)), part.starts(2), 2, 1)
         yield from counted([part.fingerprints(2)[ok]])
 
-    paired = _bitmap(often(_scan(docs, pairs, "fingerprint long, n long")))
+    paired = bitmap_of(often(_scan(docs, pairs, "fingerprint long, n long")))
 
     def longer(part: _Slice, ids: pa.Array) -> Iterator[pa.RecordBatch]:
-        listed = _listed(paired, part.fingerprints(2))
-        yield from counted([part.fingerprints(size)[_inner(listed, part.starts(size), size, 2)] for size in range(3, LONGEST + 1)])
+        known = listed(paired, part.fingerprints(2))
+        yield from counted([part.fingerprints(size)[_inner(known, part.starts(size), size, 2)] for size in range(3, LONGEST + 1)])
 
-    long = _bitmap(often(_scan(docs, longer, "fingerprint long, n long")))
+    long = bitmap_of(often(_scan(docs, longer, "fingerprint long, n long")))
 
     def phrases(part: _Slice, ids: pa.Array) -> Iterator[pa.RecordBatch]:
         for size in range(2, LONGEST + 1):
-            ok = part.starts(size) & _listed(paired if size == 2 else long, part.fingerprints(size))
+            ok = part.starts(size) & listed(paired if size == 2 else long, part.fingerprints(size))
             yield as_text(part, ids, *part.exact(np.flatnonzero(ok), size), size)
 
     several = summed(_scan(docs, phrases, schema)).where(F.col("f") >= least)

@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tardy.llm.bitmaps import bitmap_of, listed
 from tardy.llm.components import connected
 from tardy.llm.hot_keys import join_counted
 from tardy.llm.staging import staged
@@ -141,9 +142,17 @@ def _full_sets(docs: DataFrame, sets: DataFrame, members: DataFrame, words: int)
         values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
         return [_lists(parity_sketches(sets)), pa.ListArray.from_arrays(ends, values)]
 
-    # The ids are written first: while they are few, they go to the documents and not the other way round.
     wanted = staged(sets.join(members.select("node").distinct(), "node", "left_semi").select("node", "least", "high", "low"))
-    texts = docs.join(wanted, docs["id"].eqNullSafe(wanted["least"]), "left_semi")
+    marks = bitmap_of(wanted.select(F.xxhash64("least").alias("fingerprint")))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = listed(marks, batch.column("mark").to_numpy().view(np.uint64))
+            yield batch.select(["id", "text"]).filter(pa.array(keep))
+
+    # A bitmap of their ids picks the texts where they are read, so the corpus is not shuffled.
+    kind = docs.schema["id"].dataType.simpleString()
+    texts = docs.withColumn("mark", F.xxhash64("id")).mapInArrow(chosen, f"id {kind}, text string")
     found = _scan(texts, whole, words, "parity array<long>, shingles array<long>").drop("id", "n")
     return staged(wanted.drop("least").join(found, ["high", "low"]).dropDuplicates(["node"]).drop("high", "low"))
 

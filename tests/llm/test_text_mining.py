@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tardy.llm import collocations, minhash, spelling
+from tardy.llm import bitmaps, collocations, minhash, spelling
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -115,7 +115,7 @@ def test_collocations_equal_counts_by_hand(spark, monkeypatch):
     want = phrases_by_hand(texts + texts[:3], 5, 80, 40)
     got = collocations.collocations(docs, least=5, top=40)
     assert sorted(tuple(r)[:8] for r in got.collect()) == want and len(want) > 100
-    monkeypatch.setattr(collocations, "BITMAP_BITS", 16)  # nearly every phrase falls on a foreign bit
+    monkeypatch.setattr(bitmaps, "BITMAP_BITS", 16)  # nearly every phrase falls on a foreign bit
     monkeypatch.setattr(collocations, "_SLICE_BYTES", 3000)
     assert sorted(tuple(r)[:8] for r in collocations.collocations(docs, least=5, top=40).collect()) == want
     assert collocations.collocations(docs.where("false")).count() == 0
