@@ -6,10 +6,10 @@ impossible values. Bronze keeps, for each shipment, its latest valid record by
 ``(ingested_at, record_id)``; the state therefore depends only on the set of records landed,
 never on their arrival order or on how the feed was cut into batches.
 
-Scale notes: the city master is broadcast after a measured size check, validation is a single
-projection, and the current row is chosen with a ``max(struct)`` aggregate, which combines
-records map-side before the shuffle, so a shipment id with very many records never lands
-whole in one task.
+Scale notes: validation is a single projection, and the current row is chosen with a ``max(struct)``
+aggregate after the records are dealt out by shipment. Most shipments have one or two records, so
+combining them before the shuffle saves next to nothing, while it sorts every input split whole and
+spills it to disk. A shipment with very many records streams through its task.
 """
 
 from __future__ import annotations
@@ -116,6 +116,7 @@ def current_with_record_id(checked: DataFrame) -> DataFrame:
     rest = [c for c in schemas.BRONZE_COLUMNS if c not in ("shipment_id", "ingested_at")]
     latest = (
         checked.where(F.col("reason").isNull())
+        .repartition("shipment_id")
         .groupBy("shipment_id")
         .agg(F.max(F.struct("ingested_at", "record_id", *rest)).alias("_r"))
     )

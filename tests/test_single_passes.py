@@ -2,8 +2,20 @@
 
 from __future__ import annotations
 
+import pytest
+
+from tardy import schemas
+from tardy.operators import bronze as B
 from tardy.operators import models as M
 
 
+@pytest.mark.parametrize("job", [B.current_from_checked])
+def test_records_are_sorted_only_after_their_one_shuffle(spark, job):
+    checked = spark.createDataFrame([], f"{schemas.CURRENT_SCHEMA}, reason string")
+    plan = job(checked.union(spark.createDataFrame(checked.rdd, checked.schema)))._jdf.queryExecution().executedPlan().toString()
+    before = plan.partition("Exchange hashpartitioning(shipment_id")[2]
+    assert before and "Sort" not in before and "Exchange" not in before
+
+
 def test_forest_keeps_no_tree_positions_beside_the_rows():
     assert not M.forest_pipeline().getStages()[-1].getCacheNodeIds()
