@@ -9,6 +9,7 @@ ever sorted in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,21 +63,25 @@ def binned_roc_auc(
     """One row: ROC AUC from Spark ML's evaluator with scores grouped into at most ``bins``.
 
     The evaluator sorts distinct scores across the cluster and brings at most ``bins`` curve
-    points to the driver, which is what keeps it bounded on very large hold-out sets.
+    points to the driver, which is what keeps it bounded on very large hold-out sets. It reads the
+    scores several times, so they are kept meanwhile.
     """
     labelled = df.where(F.col(label).isNotNull()).select(
         F.col(score).cast("double").alias("_score"), F.col(label).cast("double").alias("_label")
-    )
-    counts = labelled.agg(
-        F.count(F.when(F.col("_label") == 1, 1)).alias("positives"),
-        F.count(F.when(F.col("_label") == 0, 1)).alias("negatives"),
-    ).first()
-    auc = None
-    if counts["positives"] > 0 and counts["negatives"] > 0:
-        evaluator = BinaryClassificationEvaluator(
-            rawPredictionCol="_score", labelCol="_label", metricName="areaUnderROC", numBins=bins
-        )
-        auc = float(evaluator.evaluate(labelled))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = labelled.agg(
+            F.count(F.when(F.col("_label") == 1, 1)).alias("positives"),
+            F.count(F.when(F.col("_label") == 0, 1)).alias("negatives"),
+        ).first()
+        auc = None
+        if counts["positives"] > 0 and counts["negatives"] > 0:
+            evaluator = BinaryClassificationEvaluator(
+                rawPredictionCol="_score", labelCol="_label", metricName="areaUnderROC", numBins=bins
+            )
+            auc = float(evaluator.evaluate(labelled))
+    finally:
+        labelled.unpersist()
     return df.sparkSession.createDataFrame(
         [(auc, int(counts["positives"]), int(counts["negatives"]))],
         "roc_auc double, positives long, negatives long",

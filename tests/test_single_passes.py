@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tardy import schemas
 from tardy.operators import bronze as B
 from tardy.operators import models as M
+from tardy.operators.evaluation import binned_roc_auc
+
+
+@pytest.fixture
+def counted(spark):
+    """A column expression that passes a number on, and the count of rows for which it was computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def passed(x):
+        seen.add(1)
+        return x
+
+    return F.udf(passed, "long").asNondeterministic(), seen
 
 
 @pytest.mark.parametrize("job", [B.current_from_checked])
@@ -19,3 +33,10 @@ def test_records_are_sorted_only_after_their_one_shuffle(spark, job):
 
 def test_forest_keeps_no_tree_positions_beside_the_rows():
     assert not M.forest_pipeline().getStages()[-1].getCacheNodeIds()
+
+
+def test_binned_auc_computes_scores_once(spark, counted):
+    passed, seen = counted
+    rows = spark.range(100).select((passed("id") / 100).alias("delay_risk_score"), (F.col("id") % 3 == 0).cast("int").alias("is_late"))
+    assert binned_roc_auc(rows).first().positives == 34
+    assert seen.value == 100
