@@ -9,6 +9,7 @@ from tardy import schemas
 from tardy.operators import bronze as B
 from tardy.operators import models as M
 from tardy.operators.evaluation import binned_roc_auc
+from tardy.sources.keyed import KeyedTable
 
 
 @pytest.fixture
@@ -40,3 +41,12 @@ def test_binned_auc_computes_scores_once(spark, counted):
     rows = spark.range(100).select((passed("id") / 100).alias("delay_risk_score"), (F.col("id") % 3 == 0).cast("int").alias("is_late"))
     assert binned_roc_auc(rows).first().positives == 34
     assert seen.value == 100
+
+
+def test_merges_compute_their_rows_once(spark, tmp_path, counted):
+    passed, seen = counted
+    table = KeyedTable(spark, str(tmp_path / "t"), "id long, v long", "id", ("v",), buckets=2)
+    for n in (1, 2):
+        taken = table.merge(spark.range(50).select("id", (passed("id") + n).alias("v")))
+        assert taken.count() == 50 and seen.value == 50 * n
+    assert table.read().agg(F.sum("v")).first()[0] == sum(range(50)) + 100
