@@ -4,9 +4,9 @@
 are range-partitioned on the ordering, each range computes its local running totals, and the
 per-range totals (one row per range) give each range its offset.
 
-Two checkpoints to the shared checkpoint folder keep this exact under retries: the narrow
-input is checkpointed first, so the upstream plan runs once for both the range sampling and
-the shuffle; the range assignment is checkpointed next, because Spark's range partitioner
+Two tables staged in the shared folder keep this exact under retries: the narrow
+input is staged first, so the upstream plan runs once for both the range sampling and
+the shuffle; the range assignment is staged next, because Spark's range partitioner
 seeds its sample with the plan's internal id, and a recomputed branch could otherwise draw
 other range bounds than the branch it is combined with.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tardy.sources.store import shared_root
+from tardy.sources.store import staged
 
 
 def prefix_sums(
@@ -32,14 +32,9 @@ def prefix_sums(
     ``order`` must be a total order (ties would be summed in an arbitrary order).
     """
     spark = df.sparkSession
-    shared_root(spark)  # makes sure the shared checkpoint folder is registered
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = df.withColumns({f"_v_{k}": v for k, v in values.items()}).checkpoint(eager=True)
-    ranged = (
-        staged.repartitionByRange(n, *order)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    rows = staged(df.withColumns({f"_v_{k}": v for k, v in values.items()}))
+    ranged = staged(rows.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
     local_w = Window.partitionBy("_range").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
