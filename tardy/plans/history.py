@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tardy import schemas
 from tardy.plans.context import ShipmentData
 from tardy.plans.layers import TABLES
-from tardy.sources.store import LayerStore, lake_root
+from tardy.sources.store import LayerStore, lake_root, staged
 
 CUTOFF = "2023-10-01 00:00:00"
 HISTORY = ("bronze", "shipment_history")
@@ -20,12 +20,13 @@ def shipment_versions(checked: DataFrame) -> DataFrame:
     """One row per state of each shipment, with the time from and to which it held.
 
     Of records that landed at the same moment the highest ``record_id`` counts; a record that changes nothing
-    adds no version. Copies are combined before the shuffle, and a shipment's records are only ever
-    compared with their neighbours, so a long history streams through.
+    adds no version. One shuffle brings a shipment's records together. They are only ever compared with their
+    neighbours, so a long history streams through.
     """
     state = [c for c in schemas.BRONZE_COLUMNS if c not in ("shipment_id", "ingested_at")]
     moments = (
         checked.where(F.col("reason").isNull())
+        .repartition("shipment_id")
         .groupBy("shipment_id", "ingested_at")
         .agg(F.max(F.struct("record_id", F.struct(*state).alias("state"))).alias("last"))
         .select("shipment_id", F.col("ingested_at").alias("valid_from"), "last.state")
@@ -60,6 +61,8 @@ def failed_overwrite_keeps_tables(spark: SparkSession, data_dir: str, cutoff: st
     """Refresh each layer table with a write that fails half-way, then again, and report what readers saw."""
     store = LayerStore(spark, lake_root(spark, data_dir, "failed-overwrite"), register=False)
     old, new = ShipmentData(spark, data_dir, landed_before=cutoff), ShipmentData(spark, data_dir)
+    for data in (old, new):
+        data.bronze = staged(data.bronze)  # all three layers and every attempt start from it
     out = []
     for layer in ("bronze", "silver", "gold"):
         table = TABLES[layer]

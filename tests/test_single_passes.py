@@ -9,6 +9,7 @@ from tardy import schemas
 from tardy.operators import bronze as B
 from tardy.operators import models as M
 from tardy.operators.evaluation import binned_roc_auc
+from tardy.plans.history import shipment_versions
 from tardy.sources.keyed import KeyedTable
 
 
@@ -24,7 +25,7 @@ def counted(spark):
     return F.udf(passed, "long").asNondeterministic(), seen
 
 
-@pytest.mark.parametrize("job", [B.current_from_checked])
+@pytest.mark.parametrize("job", [B.current_from_checked, shipment_versions])
 def test_records_are_sorted_only_after_their_one_shuffle(spark, job):
     checked = spark.createDataFrame([], f"{schemas.CURRENT_SCHEMA}, reason string")
     plan = job(checked.union(spark.createDataFrame(checked.rdd, checked.schema)))._jdf.queryExecution().executedPlan().toString()
