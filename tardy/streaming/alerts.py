@@ -52,7 +52,7 @@ def ended_states(records: DataFrame) -> DataFrame:
     ``records`` are valid ones. Of records that land at one time, the one with the largest ``record_id`` is the state.
     """
     rest = [c for c in schemas.BRONZE_COLUMNS if c not in ("shipment_id", "ingested_at")]
-    states = records.groupBy("shipment_id", "ingested_at").agg(F.max(F.struct("record_id", *rest)).alias("_r")).select(
+    states = records.repartition("shipment_id").groupBy("shipment_id", "ingested_at").agg(F.max(F.struct("record_id", *rest)).alias("_r")).select(
         "shipment_id", "ingested_at", "_r.*")
     ends = F.lead("ingested_at").over(Window.partitionBy("shipment_id").orderBy("ingested_at"))
     return states.withColumn("ends", ends).where("ends IS NOT NULL")
