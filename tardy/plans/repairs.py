@@ -9,15 +9,14 @@ from tardy import schemas
 from tardy.operators import bronze as B
 from tardy.operators.repairs import repaired_records
 from tardy.plans.context import ShipmentData
-from tardy.sources.store import LayerStore, lake_root, shared_root
+from tardy.sources.store import LayerStore, lake_root, staged
 
 
 def repair_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repaired records. Stores them, the records still in quarantine, and current shipments that include the repaired
     ones, in tables of their own; the bronze table stays as it is."""
-    shared_root(spark)
     data = ShipmentData(spark, data_dir)
-    checked = data.checked.checkpoint()
+    checked = staged(data.checked)
     store = LayerStore(spark, lake_root(spark, data_dir, "repairs"), register=False)
     store.replace(repaired_records(data.inputs.feed, checked, data.cities), "bronze", "repaired_records")
     repaired = store.read("bronze", "repaired_records")
