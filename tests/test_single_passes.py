@@ -1,4 +1,4 @@
-"""Work that large tables must not repeat: sorts before a shuffle, second reads of an input."""
+"""Work that large tables must not repeat: sorts before a shuffle, second reads of an input, statistics of a forest."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tardy import schemas
 from tardy.operators import bronze as B
+from tardy.operators import models as M
 from tardy.operators.evaluation import binned_roc_auc
 from tardy.plans.history import shipment_versions
 from tardy.sources.keyed import KeyedTable
@@ -46,3 +47,15 @@ def test_merges_compute_their_rows_once(spark, tmp_path, counted):
         taken = table.merge(spark.range(50).select("id", (passed("id") + n).alias("v")))
         assert taken.count() == 50 and seen.value == 50 * n
     assert table.read().agg(F.sum("v")).first()[0] == sum(range(50)) + 100
+
+
+def test_forest_shuffles_few_statistics_and_keeps_no_tree_positions(spark):
+    assert not M.forest_pipeline().getStages()[-1].getCacheNodeIds()
+    columns = ", ".join(f"{c} double" for c in schemas.FEATURES)
+    gold = spark.createDataFrame([(f"S{i}", *[float(i)] * 8, i % 2) for i in range(400)], f"shipment_id string, {columns}, is_late int")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        assert M.training_rows(gold).rdd.getNumPartitions() <= 3 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
