@@ -39,6 +39,8 @@ NO_LANGUAGE = "und"
 _SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
+#: Bits of a fingerprint that are counted. Those that differ only further on count as one, which costs work and no result.
+_COUNTED_BITS = np.uint64(0xFFFFFFFFFF000000)
 _SEPARATORS = _BREAKS | np.isin(np.arange(256), list(b" \t"))
 
 
@@ -94,6 +96,12 @@ def _inner(known: np.ndarray, starts: np.ndarray, size: int, part: int) -> np.nd
     return reduce(np.logical_and, [known[i:i + len(starts)] for i in range(size - part + 1)], starts)
 
 
+def _counted(fingerprints: np.ndarray) -> pa.RecordBatch:
+    """How often each leading part of a fingerprint occurs. Bits left out compress to nothing on their way to the sums."""
+    values, n = np.unique(fingerprints & _COUNTED_BITS, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n.astype(np.int64))], ["fingerprint", "n"])
+
+
 def _scan(docs: DataFrame, work: Callable[[_Slice, pa.Array], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,23 +143,19 @@ def _frequent(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
 
     common = bitmap_of(singles.select("phrase", "lang").mapInArrow(own, "fingerprint long"))
 
-    def counted(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for values in found:
-            values, n = np.unique(values, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n.astype(np.int64))], ["fingerprint", "n"])
-
     def often(rows: DataFrame) -> DataFrame:
         return rows.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
     def pairs(part: _Slice, ids: pa.Array) -> Iterator[pa.RecordBatch]:
         ok = _inner(listed(common, part.fingerprints(1)), part.starts(2), 2, 1)
-        yield from counted([part.fingerprints(2)[ok]])
+        yield _counted(part.fingerprints(2)[ok])
 
     paired = bitmap_of(often(_scan(docs, pairs, "fingerprint long, n long")))
 
     def longer(part: _Slice, ids: pa.Array) -> Iterator[pa.RecordBatch]:
         known = listed(paired, part.fingerprints(2))
-        yield from counted([part.fingerprints(size)[_inner(known, part.starts(size), size, 2)] for size in range(3, LONGEST + 1)])
+        for size in range(3, LONGEST + 1):
+            yield _counted(part.fingerprints(size)[_inner(known, part.starts(size), size, 2)])
 
     long = bitmap_of(often(_scan(docs, longer, "fingerprint long, n long")))
 

@@ -121,6 +121,11 @@ def test_collocations_equal_counts_by_hand(spark, monkeypatch):
     assert collocations.collocations(docs.where("false")).count() == 0
 
 
+def test_phrase_counts_travel_by_five_bytes_of_a_fingerprint():
+    found = collocations._counted(np.array([7 << 24, (7 << 24) + 5, 1 << 63], np.uint64)).to_pydict()
+    assert found == {"fingerprint": [7 << 24, -(1 << 63)], "n": [2, 1]}
+
+
 def test_word_counts_equal_counts_by_hand(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choice(["Straße", "ABCDEf", "naïveté", "word", "letters", "x1y", "École-École", "日本abcde", "ab'cdefg"])
