@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tardy import schemas
@@ -73,3 +74,23 @@ def test_single_class_training_fails_clearly(spark):
     gold = spark.createDataFrame(rows, f"shipment_id string, {cols}, is_late int")
     with pytest.raises(M.SingleClassError):
         T.fit_models(gold, "unused")
+
+
+def test_forest_on_many_rows_is_fitted_in_rounds_of_few_trees(spark, tmp_path, monkeypatch):
+    # Made-up gold rows: longer ways arrive late more often.
+    columns = ", ".join(f"{c} double" for c in schemas.FEATURES)
+    rows = [(f"S{i}", float(i), *[float(i * k % 11) for k in range(1, 8)], int(i % 5 < i // 80)) for i in range(400)]
+    train = spark.createDataFrame(rows, f"shipment_id string, {columns}, is_late int").coalesce(2).cache()
+    rounds, fit = [], M.fit
+    monkeypatch.setattr(M, "fit", lambda pipeline, df: rounds.append(fit(pipeline, df)) or rounds[-1])
+    model = M.fit_forest(train, draws=400 * 30)
+    assert [m.stages[-1].getNumTrees for m in rounds] == [25] * 4
+    assert len({tree.toDebugString.partition("\n")[2] for tree in model.stages[-1].trees}) > 90
+    model.write().overwrite().save(str(tmp_path / "forest"))
+    stored = PipelineModel.load(str(tmp_path / "forest"))
+    assert stored.stages[-1].getNumTrees == 100 and stored.stages[-1].getOrDefault("maxDepth") == 8
+    scored = M.late_probability(stored, train, "joined")
+    for i, part in enumerate(rounds):
+        scored = M.late_probability(part, scored, f"part{i}")
+    for row in scored.collect():
+        assert row.joined == pytest.approx(sum(row[f"part{i}"] for i in range(4)) / 4, abs=1e-9)
