@@ -14,6 +14,8 @@ spills it to disk. A shipment with very many records streams through its task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,21 +113,26 @@ def check_records(feed: DataFrame, city_master: DataFrame) -> DataFrame:
     return tidy_records(feed, city_index(city_master)).withColumn("reason", reject_reason())
 
 
-def current_with_record_id(checked: DataFrame) -> DataFrame:
-    """One row per shipment: its latest valid record by (ingested_at, record_id), which merges compare."""
-    rest = [c for c in schemas.BRONZE_COLUMNS if c not in ("shipment_id", "ingested_at")]
+def current_with_record_id(checked: DataFrame, columns: Sequence[str] = tuple(schemas.BRONZE_COLUMNS)) -> DataFrame:
+    """One row per shipment: its latest valid record by (ingested_at, record_id), which merges compare.
+
+    Only ``columns`` are shuffled. Spark cannot leave out parts of the record that is compared as a whole, so a job
+    that needs few columns has to name them.
+    """
+    columns = [c for c in schemas.BRONZE_COLUMNS if c in {"shipment_id", "ingested_at", *columns}]
+    rest = [c for c in columns if c not in ("shipment_id", "ingested_at")]
     latest = (
         checked.where(F.col("reason").isNull())
         .repartition("shipment_id")
         .groupBy("shipment_id")
         .agg(F.max(F.struct("ingested_at", "record_id", *rest)).alias("_r"))
     )
-    return latest.select("shipment_id", *[F.col(f"_r.{c}").alias(c) for c in [*schemas.BRONZE_COLUMNS[1:], "record_id"]])
+    return latest.select("shipment_id", *[F.col(f"_r.{c}").alias(c) for c in [*columns[1:], "record_id"]])
 
 
-def current_from_checked(checked: DataFrame) -> DataFrame:
-    """One row per shipment: its latest valid record by (ingested_at, record_id)."""
-    return current_with_record_id(checked).drop("record_id")
+def current_from_checked(checked: DataFrame, columns: Sequence[str] = tuple(schemas.BRONZE_COLUMNS)) -> DataFrame:
+    """One row per shipment: ``columns`` of its latest valid record by (ingested_at, record_id)."""
+    return current_with_record_id(checked, columns).drop("record_id")
 
 
 def quarantine_from_checked(checked: DataFrame) -> DataFrame:

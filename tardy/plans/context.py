@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardy import schemas
 from tardy.operators import bronze as B
 from tardy.operators import features as FT
 from tardy.operators.decisions import fixed_score_decisions
@@ -70,11 +71,15 @@ class ShipmentData:
 
     @cached_property
     def gold(self) -> DataFrame:
-        return FT.ml_dataset(self.silver)
+        return self.gold_with()
 
     def gold_with(self, *keep: str) -> DataFrame:
-        """Gold rows carrying bronze attributes (dates, carrier, landing time) alongside."""
-        return FT.ml_dataset(FT.enrich(self.bronze, self.lookups), keep=list(keep))
+        """Gold rows carrying bronze attributes (dates, carrier, landing time) alongside.
+
+        The other columns of the records stay out of the shuffle that finds the current ones.
+        """
+        current = B.current_from_checked(self.checked, [*schemas.GOLD_SOURCES, *keep])
+        return FT.ml_dataset(FT.enrich(current, self.lookups), keep=list(keep))
 
     @cached_property
     def decisions(self) -> DataFrame:

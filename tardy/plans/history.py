@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardy import schemas
+from tardy.operators.features import ml_dataset
 from tardy.plans.context import ShipmentData
 from tardy.plans.layers import TABLES
 from tardy.sources.store import LayerStore, lake_root, staged
@@ -63,6 +64,7 @@ def failed_overwrite_keeps_tables(spark: SparkSession, data_dir: str, cutoff: st
     old, new = ShipmentData(spark, data_dir, landed_before=cutoff), ShipmentData(spark, data_dir)
     for data in (old, new):
         data.bronze = staged(data.bronze)  # all three layers and every attempt start from it
+        data.gold = ml_dataset(data.silver)
     out = []
     for layer in ("bronze", "silver", "gold"):
         table = TABLES[layer]

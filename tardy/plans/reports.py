@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tardy.operators import audits as AU
 from tardy.operators import reports as R
 from tardy.operators.evaluation import binned_roc_auc, grouped_roc_auc, roc_auc
-from tardy.operators.features import enrich
+from tardy.operators.features import enrich, ml_dataset
 from tardy.plans.context import ShipmentData
 from tardy.plans.reference_sql import FIXED_SCORE_DECISIONS_SQL, LAYERS_SQL
 
@@ -46,7 +46,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ShipmentData(spark, data_dir)
-    return R.null_audit(data.silver, data.gold)
+    return R.null_audit(data.silver, ml_dataset(data.silver))  # both from one shuffle
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ShipmentData(spark, data_dir)
-    return R.validate_layer_counts(data.bronze, data.silver, data.gold)
+    return R.validate_layer_counts(data.bronze, data.silver, ml_dataset(data.silver))
 
 
 def lane_delay_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

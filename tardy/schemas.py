@@ -161,6 +161,19 @@ FEATURES = [
 
 GOLD_COLUMNS = ["shipment_id", *FEATURES, "is_late"]
 
+# Columns of a current shipment from which its gold row is made.
+GOLD_SOURCES = [
+    "shipment_id",
+    "order_date",
+    "expected_delivery_date",
+    "actual_delivery_date",
+    "origin_city",
+    "destination_city",
+    "distance_km",
+    "carrier",
+    "shipment_weight_kg",
+]
+
 # Values used when a shipment finds no risk entry (or the entry holds no value).
 RISK_DEFAULTS = {
     "avg_traffic_index": 0.5,

@@ -9,6 +9,7 @@ from tardy import schemas
 from tardy.operators import bronze as B
 from tardy.operators import models as M
 from tardy.operators.evaluation import binned_roc_auc
+from tardy.plans.context import ShipmentData
 from tardy.plans.history import shipment_versions
 from tardy.sources.keyed import KeyedTable
 
@@ -59,3 +60,9 @@ def test_forest_shuffles_few_statistics_and_keeps_no_tree_positions(spark):
         assert M.training_rows(gold).rdd.getNumPartitions() <= 3 * spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_gold_rows_shuffle_only_the_columns_they_are_made_of(spark, sf001):
+    plan = ShipmentData(spark, sf001).gold._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan.partition("RepartitionByExpression")[2].splitlines()[1]
+    assert "carrier" in shuffled and "shipping_mode" not in shuffled and "origin_state" not in shuffled
