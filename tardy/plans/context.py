@@ -92,5 +92,4 @@ class ShipmentData:
         Decisions are a projection of the same rows, so the attributes ride along in one plan
         instead of joining decisions back to bronze by shipment id.
         """
-        gold = FT.ml_dataset(self.silver, keep=list(keep))
-        return fixed_score_decisions(gold, keep=list(keep))
+        return fixed_score_decisions(self.gold_with(*keep), keep=list(keep))
