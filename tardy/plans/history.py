@@ -58,6 +58,12 @@ def failing_late(df: DataFrame, key: str = "shipment_id") -> DataFrame:
     return df.sortWithinPartitions(key).withColumn(key, F.when(F.col(key) == last, stop).otherwise(F.col(key)))
 
 
+def fingerprints(df: DataFrame, key: str = "shipment_id") -> DataFrame:
+    """Each row's key with a 64-bit hash of the whole row: enough to tell changed rows, and quick to shuffle."""
+    # Hashing skips nulls, so which columns are null is hashed as well.
+    return df.select(key, F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns]).alias("hash"))
+
+
 def failed_overwrite_keeps_tables(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Refresh each layer table with a write that fails half-way, then again, and report what readers saw."""
     store = LayerStore(spark, lake_root(spark, data_dir, "failed-overwrite"), register=False)
@@ -77,7 +83,7 @@ def failed_overwrite_keeps_tables(spark: SparkSession, data_dir: str, cutoff: st
             if "stopped on purpose" not in str(error):
                 raise
         after = store.read(*table)
-        seen = (layer, rows_before, after.count(), len(after.columns), before.exceptAll(after).count())
+        seen = (layer, rows_before, after.count(), len(after.columns), fingerprints(before).exceptAll(fingerprints(after)).count())
         store.replace(getattr(new, layer), *table)
         out.append((*seen, store.read(*table).count()))
     return spark.createDataFrame(

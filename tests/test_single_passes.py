@@ -10,7 +10,7 @@ from tardy.operators import bronze as B
 from tardy.operators import models as M
 from tardy.operators.evaluation import binned_roc_auc
 from tardy.plans.context import ShipmentData
-from tardy.plans.history import shipment_versions
+from tardy.plans.history import fingerprints, shipment_versions
 from tardy.sources.keyed import KeyedTable
 
 
@@ -66,3 +66,8 @@ def test_gold_rows_shuffle_only_the_columns_they_are_made_of(spark, sf001):
     plan = ShipmentData(spark, sf001).gold._jdf.queryExecution().optimizedPlan().toString()
     shuffled = plan.partition("RepartitionByExpression")[2].splitlines()[1]
     assert "carrier" in shuffled and "shipping_mode" not in shuffled and "origin_state" not in shuffled
+
+
+def test_fingerprints_tell_rows_that_differ_in_the_place_of_a_null(spark):
+    rows = spark.createDataFrame([("S", 1, None), ("S", None, 1), ("S", 1, None)], "shipment_id string, a int, b int")
+    assert fingerprints(rows).distinct().count() == 2
