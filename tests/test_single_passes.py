@@ -11,6 +11,7 @@ from tardy.operators import models as M
 from tardy.operators.evaluation import binned_roc_auc
 from tardy.plans.context import ShipmentData
 from tardy.plans.history import fingerprints, shipment_versions
+from tardy.plans.incremental import current_table
 from tardy.sources.keyed import KeyedTable
 
 
@@ -68,6 +69,14 @@ def test_gold_rows_shuffle_only_the_columns_they_are_made_of(spark, sf001):
     assert "carrier" in shuffled and "shipping_mode" not in shuffled and "origin_state" not in shuffled
 
 
+def test_current_shipments_are_stored_after_one_shuffle_and_one_sort(spark, tmp_path):
+    table = current_table(spark, str(tmp_path))
+    checked = spark.createDataFrame([], f"{schemas.CURRENT_SCHEMA}, reason string")
+    rows = B.current_with_record_id(checked.union(spark.createDataFrame(checked.rdd, checked.schema)), parts=table.parts())
+    plan = rows.sortWithinPartitions("bucket")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
 def test_fingerprints_tell_rows_that_differ_in_the_place_of_a_null(spark):
     rows = spark.createDataFrame([("S", 1, None), ("S", None, 1), ("S", 1, None)], "shipment_id string, a int, b int")
     assert fingerprints(rows).distinct().count() == 2
